@@ -1 +1 @@
-"""DataFrame operators: page views and their counts, per-device site lists, revision diffs."""
+"""Relational operators: DataFrame to DataFrame."""

@@ -1 +1 @@
-"""Readers and writers: raw request logs, hourly directory ranges, SequenceFiles, Avro, TSV."""
+"""Readers and writers of the log, revision and output formats."""

@@ -100,7 +100,7 @@ def hour_bucket(dt: Column | str) -> Column:
         piece = part(i)
         return F.when(piece == "", F.lit(0)).otherwise(piece.cast("int"))
 
-    day = F.try_to_date(F.concat_ws("-", part(1), part(2), part(3)), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.concat_ws("-", part(1), part(2), part(3)), "yyyy-MM-dd")
     hh, mm, ss, ms = number(4), number(5), number(6), number(7)
     in_range = (hh < 24) & (mm < 60) & (ss < 60)
     millis = (

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import cloudpickle
+from pyspark import cloudpickle
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,11 +92,8 @@ def spread_rows(paired: DataFrame, partitions: int | None = None) -> DataFrame:
     return paired.repartition(*keys)
 
 
-def with_deltas(revisions: DataFrame, spread: bool = True) -> DataFrame:
-    """Every column plus ``position``, ``deltas`` against the predecessor, and ``lines``."""
-    paired = with_previous(revisions)
-    if spread:
-        paired = spread_rows(paired)
+def diff_pairs(paired: DataFrame) -> DataFrame:
+    """Add ``lines``, ``prev_lines`` and ``deltas`` to rows carrying ``text`` and ``prev_text``."""
     return (
         paired.withColumn("lines", revision_lines("text"))
         .withColumn("prev_lines", revision_lines("prev_text"))
@@ -104,6 +101,14 @@ def with_deltas(revisions: DataFrame, spread: bool = True) -> DataFrame:
     )
 
 
+def with_deltas(revisions: DataFrame, spread: bool = True) -> DataFrame:
+    """Every column plus ``position``, ``deltas`` against the predecessor, and ``lines``."""
+    paired = with_previous(revisions)
+    if spread:
+        paired = spread_rows(paired)
+    return diff_pairs(paired)
+
+
 def revision_deltas(revisions: DataFrame) -> DataFrame:
     """One row per change block: ``page_id, revision_id, block, kind`` and both sides."""
     blocks = with_deltas(revisions).select(

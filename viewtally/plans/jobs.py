@@ -150,7 +150,8 @@ def upsert_counts(
     spark.createDataFrame([record], _RUN_SCHEMA).coalesce(1).write.mode("overwrite").json(
         f"{root}/_runs/{sequence}"
     )
-    return spark.read.parquet(version).select(*KEY_COLUMNS, "views")
+    stored = spark.read.parquet(version)
+    return stored.select(F.col("hour").cast("long").alias("hour"), *KEY_COLUMNS[1:], "views")
 
 
 def page_view_upsert(spark: SparkSession, tables_dir: str, table_root: str | None = None,

@@ -1 +1 @@
-"""Incremental versions of the counting and diff jobs on Structured Streaming."""
+"""Structured Streaming versions of the counting and diff jobs, restartable from a checkpoint."""

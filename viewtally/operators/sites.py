@@ -62,20 +62,22 @@ def site_device_counts(observations: DataFrame) -> DataFrame:
     """``device, site, requests, total``: requests per device and site, beside the site's total.
 
     Records are first counted per ``(site, device set)``: at most 32 device sets per site, so
-    the one shuffle moves pre-combined counts only. Both outputs come from that one aggregate.
+    the shuffle moves pre-combined counts only, and a site shared by most records is still a
+    handful of rows after it. The site total is a window over those few rows per site, so the
+    records are read once and both outputs come from the same aggregate.
     """
     combos = (
         observations.withColumn("devices", devices_of("ua"))
         .groupBy("site", "devices")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
-    totals = combos.groupBy("site").agg(F.sum("requests").alias("total"))
-    per_device = (
-        combos.select("site", F.explode("devices").alias("device"), "requests")
-        .groupBy("device", "site")
+    with_total = combos.withColumn("total", F.sum("requests").over(Window.partitionBy("site")))
+    return (
+        with_total.select("site", "total", F.explode("devices").alias("device"), "requests")
+        .groupBy("device", "site", "total")
         .agg(F.sum("requests").alias("requests"))
+        .select("device", "site", "requests", "total")
     )
-    return per_device.join(totals, "site").select("device", "site", "requests", "total")
 
 
 def device_top_k(fanout: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -94,3 +94,5 @@ SELECT hour, article, project, language, CAST(sum(views) AS BIGINT) AS views FRO
     UNION ALL SELECT * FROM fresh
 ) GROUP BY hour, article, project, language
 """
+
+RAW_RECORDS_SQL = "SELECT key, value FROM webrequest_raw"

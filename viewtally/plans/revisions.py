@@ -58,3 +58,13 @@ def latest_revisions(spark, tables_dir):
 
 def revision_reconstruct(spark, tables_dir):
     return rv.revision_reconstruct(revisions_of(spark, tables_dir))
+
+
+def revision_diffs_from_avro(spark, in_path, out_path, page_ids=None):
+    """Diff the revisions stored as Avro under ``in_path`` into Avro files at ``out_path``, with
+    the input schema, and return what was written."""
+    from viewtally.plans.jobs import revision_diffs_job
+    from viewtally.sources.avro import read_avro
+
+    revision_diffs_job(spark, in_path, out_path, page_ids)
+    return read_avro(spark, out_path)

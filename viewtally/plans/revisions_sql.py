@@ -37,3 +37,5 @@ SELECT page_id, revision_id,
          ELSE string_split(regexp_replace(text, '\n+$', ''), chr(10)) END AS lines
 FROM revisions
 """
+
+REVISION_TABLE_SQL = "SELECT * FROM revisions"

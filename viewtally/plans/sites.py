@@ -48,3 +48,11 @@ def top_sites(spark, tables_dir):
 
 def top_sites_leaderboard(spark, tables_dir):
     return sites.top_sites_leaderboard(observations(spark, tables_dir))
+
+
+def top_sites_from_sequence_files(spark, folders, k=sites.TOP_K):
+    """The per-device lists over raw SequenceFile folders of chosen hours, as the original job
+    reads them: every record of the folders, undecoded."""
+    from viewtally.sources.weblogs import read_sequence_files
+
+    return sites.top_sites(sites.site_observations(read_sequence_files(spark, folders)), k)

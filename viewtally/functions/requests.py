@@ -88,20 +88,21 @@ def hour_bucket(dt: Column | str) -> Column:
     """Whole hours since 1970-01-01 00:00 UTC of a ``dt`` text, truncated toward zero.
 
     The text is read field by field, so the session time zone plays no part. A text of another
-    shape, an impossible date or time, or null gives null.
+    shape, an impossible date or time, or null gives null. One pattern test checks the shape;
+    every accepted shape keeps its fields at fixed places, so they are cut out by position
+    rather than by running the pattern again for each one.
     """
     text = _col(dt)
     shaped = text.rlike(_DT_PATTERN)
+    size = F.length(text)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _DT_PATTERN, i)
+    def number(start: int, width: int) -> Column:
+        # A field the text stops before is zero: "2024-01-02T05" has no minutes.
+        present = size >= F.lit(start + width - 1)
+        return F.when(present, F.substring(text, start, width).cast("int")).otherwise(F.lit(0))
 
-    def number(i: int) -> Column:
-        piece = part(i)
-        return F.when(piece == "", F.lit(0)).otherwise(piece.cast("int"))
-
-    day = F.try_to_date(F.concat_ws("-", part(1), part(2), part(3)), "yyyy-MM-dd")
-    hh, mm, ss, ms = number(4), number(5), number(6), number(7)
+    day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+    hh, mm, ss, ms = number(12, 2), number(15, 2), number(18, 2), number(21, 3)
     in_range = (hh < 24) & (mm < 60) & (ss < 60)
     millis = (
         F.datediff(day, F.lit("1970-01-01").cast("date")).cast("long") * F.lit(86_400_000)

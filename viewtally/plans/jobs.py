@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,18 +29,35 @@ from viewtally.sources.weblogs import hourly_range, quarantine, web_requests
 KEY_COLUMNS = ["hour", "article", "project", "language"]
 
 
-def count_page_views(raw: DataFrame, start=None, end=None) -> tuple[dict[str, DataFrame], DataFrame]:
+def count_page_views(
+    spark: SparkSession, raw: DataFrame, start=None, end=None
+) -> tuple[dict[str, DataFrame], DataFrame]:
     """The five count datasets of a range of text-source hours, and the quarantined records.
 
-    The finest-grain counts are checkpointed to the session's checkpoint folder: the five
-    roll-ups then start from a stored table, so a lost executor costs no recount of the raw log
-    and the log is read and shuffled once.
+    The finest-grain counts are written once as a Parquet table in a new folder below the
+    session's checkpoint folder and read back: the five roll-ups start from that stored table,
+    so the log is parsed and shuffled once for all of them and a lost executor costs no recount
+    of the raw log.
     """
     rows = hourly_range(raw, start, end)
-    finest = pv.finest_counts(pv.page_views(web_requests(rows))).checkpoint()
+    stored = run_folder(spark, "finest_counts")
+    pv.finest_counts(pv.page_views(web_requests(rows))).write.parquet(stored)
+    finest = spark.read.parquet(stored)
     return pv.dataset_counts(finest), quarantine(rows)
 
 
+def _write_all(writes: dict[str, Callable[[], None]]) -> None:
+    """Run independent writes as concurrent Spark jobs and re-raise the first failure.
+
+    Each is a small job over the stored counts; running them side by side keeps the cluster
+    busy instead of waiting on one job's last task before the next starts.
+    """
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = [pool.submit(w) for w in writes.values()]
+        for f in futures:
+            f.result()
+
+
 def page_view_job(
     spark: SparkSession,
     raw: DataFrame,
@@ -51,13 +71,13 @@ def page_view_job(
     Parquet. A restart rewrites the same folders from the same input, so nothing is counted
     twice. Returns the dataset folders by name.
     """
-    datasets, bad = count_page_views(raw, start, end)
+    datasets, bad = count_page_views(spark, raw, start, end)
     out = out_directory.rstrip("/")
-    bad.write.mode("overwrite").parquet(f"{out}/_quarantine")
-    folders = {}
+    folders = {name: f"{out}/{name}" for name in datasets}
+    writes = {"_quarantine": lambda: bad.write.mode("overwrite").parquet(f"{out}/_quarantine")}
     for name, df in datasets.items():
-        folders[name] = f"{out}/{name}"
-        write_tsv(df, folders[name], pv.DATASETS[name] + ["views"])
+        writes[name] = partial(write_tsv, df, folders[name], pv.DATASETS[name] + ["views"])
+    _write_all(writes)
     return folders
 
 

@@ -152,13 +152,13 @@ def apply_deltas(old: Sequence[str] | None, deltas: Sequence[dict] | None) -> li
     lines = list(old) if old is not None else []
     out: list[str] = []
     cursor = 0
-    for d in deltas or []:
+    for d in deltas if deltas is not None else []:
         pos = int(d["original_position"])
         original = list(d["original_lines"])
         if pos < cursor or lines[pos : pos + len(original)] != original:
             raise ValueError(f"change block at line {pos} does not match the old lines")
         out.extend(lines[cursor:pos])
-        out.extend(d["revised_lines"])
+        out.extend(list(d["revised_lines"]))
         cursor = pos + len(original)
     out.extend(lines[cursor:])
     return out
@@ -167,7 +167,9 @@ def apply_deltas(old: Sequence[str] | None, deltas: Sequence[dict] | None) -> li
 def edit_size(old: Sequence[str] | None, new: Sequence[str] | None) -> tuple[int, int]:
     """Lines deleted and inserted by a shortest edit script: ``(n - LCS, m - LCS)``."""
     deleted = inserted = 0
-    for a0, a1, b0, b1 in changed_regions(list(old or []), list(new or [])):
+    for a0, a1, b0, b1 in changed_regions(
+        list(old) if old is not None else [], list(new) if new is not None else []
+    ):
         deleted += a1 - a0
         inserted += b1 - b0
     return deleted, inserted

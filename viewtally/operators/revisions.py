@@ -1,10 +1,12 @@
 """Page revision histories: ordering, predecessors, line diffs and their summaries.
 
 Within a page, revisions are ordered by their timestamp text, then revision id, then text with
-null first. That order is the only place a page's rows meet: one window sorts each page once
-and gives every row its predecessor. After that rows are independent, so the costly line diff
-runs on rows spread evenly over tasks rather than on whole pages, and a page with a very long
-history is never loaded into one Python worker.
+null first. A page can hold a large share of all revisions, so no step puts one page in one
+task: the revisions are range-sorted by page and order, which cuts a long page across many
+partitions, and each partition's piece of a page is numbered on its own. One row per partition
+boundary carries the last revision before the boundary and how many came before it, which
+joins the pieces into one history. After that rows are independent, so the costly line diff
+runs on pieces no larger than one range partition, never on a whole page in one Python worker.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import types as T
 from viewtally.functions.revisions import patch_text, revision_lines
 from viewtally.operators import linediff
 from viewtally.schemas import DELTAS_TYPE, REVISION_SCHEMA
+from viewtally.session import run_folder
 
 # The line diff ships to Python workers by value, so they need not find this package on disk.
 cloudpickle.register_pickle_by_value(linediff)
@@ -35,10 +38,6 @@ def page_order() -> list[Column]:
     return [F.col("timestamp").asc(), F.col("revision_id").asc(), F.col("text").asc_nulls_first()]
 
 
-def page_window():
-    return Window.partitionBy("page_id").orderBy(*page_order())
-
-
 def page_filter(revisions: DataFrame, page_ids: Sequence[int] = DEFAULT_PAGES) -> DataFrame:
     """Revisions of the given pages; an empty list keeps nothing. Pushed down to the scan."""
     ids = [int(p) for p in page_ids]
@@ -47,25 +46,94 @@ def page_filter(revisions: DataFrame, page_ids: Sequence[int] = DEFAULT_PAGES) -
     return revisions.filter(F.col("page_id").isin(ids))
 
 
-def revision_order(revisions: DataFrame) -> DataFrame:
+def revision_order(revisions: DataFrame, partitions: int | None = None) -> DataFrame:
     """``page_id, position, revision_id, timestamp``: 1-based place of each row in its page."""
-    return revisions.select(
+    return with_previous(revisions, partitions).select("page_id", "position", "revision_id", "timestamp")
+
+
+def sorted_pieces(revisions: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The revisions range-sorted by page order and stored, with ``_part``, the range
+    partition, and ``_seq``, increasing along the order.
+
+    The sorted rows are written once as a table in a new folder below the checkpoint folder,
+    so every later step sees the same cut even if an executor is lost and work is redone.
+    """
+    spark = revisions.sparkSession
+    order = [F.col("page_id").asc(), *page_order()]
+    ranged = (
+        revisions.repartitionByRange(partitions, *order)
+        if partitions
+        else revisions.repartitionByRange(*order)
+    )
+    numbered = (
+        ranged.sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_seq", F.monotonically_increasing_id())
+    )
+    folder = run_folder(spark, "page_order")
+    numbered.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def boundary_rows(pieces: DataFrame) -> DataFrame:
+    """One row per piece of a page that continues a piece of an earlier partition: the
+    piece's ``_part`` and ``page_id``, the last revision before it, and in ``_shift`` one less
+    than the number of the page's rows before it.
+
+    Only the first and the last page of each partition can cross a boundary, so everything
+    here has at most two rows per partition. The per-partition bounds are broadcast: they hold
+    one row per partition, a size fixed by the partition count and not by the data.
+    """
+    bounds = pieces.groupBy("_part").agg(
+        F.min("page_id").alias("_first_page"), F.max("page_id").alias("_last_page")
+    )
+    edges = pieces.join(F.broadcast(bounds), "_part").filter(
+        (F.col("page_id") == F.col("_first_page")) | (F.col("page_id") == F.col("_last_page"))
+    )
+    ends = edges.groupBy("_part", "page_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.max_by(F.struct("revision_id", "text"), "_seq").alias("_last"),
+    )
+    along = Window.partitionBy("page_id").orderBy("_part")
+    links = ends.select(
+        "_part",
         "page_id",
-        F.row_number().over(page_window()).cast("int").alias("position"),
-        "revision_id",
-        "timestamp",
+        F.sum("_rows").over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.lag("_part").over(along).alias("_prev_part"),
+    ).filter(F.col("_prev_part").isNotNull())
+    lasts = ends.select(F.col("_part").alias("_prev_part"), "page_id", "_last")
+    return links.join(lasts, ["_prev_part", "page_id"]).select(
+        "_part",
+        "page_id",
+        F.lit(-1).cast("long").alias("_seq"),
+        F.col("_last.revision_id").alias("revision_id"),
+        F.col("_last.text").alias("text"),
+        (F.col("_before") - 1).alias("_shift"),
+        F.lit(True).alias("_ghost"),
     )
 
 
-def with_previous(revisions: DataFrame) -> DataFrame:
+def with_previous(revisions: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every column plus ``position``, ``prev_revision_id`` and ``prev_text`` (null for the
-    first row of a page). Repeated rows are neighbours, so a repeat's predecessor is its copy."""
-    w = page_window()
-    return (
-        revisions.withColumn("position", F.row_number().over(w).cast("int"))
-        .withColumn("prev_revision_id", F.lag("revision_id").over(w))
-        .withColumn("prev_text", F.lag("text").over(w))
+    first row of a page). Repeated rows are neighbours, so a repeat's predecessor is its copy.
+
+    Each piece of a page, a page within one range partition, is numbered by a window over
+    ``(_part, page_id)``. A piece that continues an earlier partition starts with its boundary
+    row, which gives the piece's first revision its predecessor and shifts the positions.
+    """
+    pieces = sorted_pieces(revisions, partitions)
+    real = pieces.withColumn("_shift", F.lit(None).cast("long")).withColumn("_ghost", F.lit(False))
+    both = real.unionByName(boundary_rows(pieces), allowMissingColumns=True)
+    w = Window.partitionBy("_part", "page_id").orderBy("_seq")
+    shift = F.coalesce(F.first("_shift").over(w), F.lit(0))
+    numbered = both.select(
+        *revisions.columns,
+        "_ghost",
+        (F.row_number().over(w) + shift).cast("int").alias("position"),
+        F.lag("revision_id").over(w).alias("prev_revision_id"),
+        F.lag("text").over(w).alias("prev_text"),
     )
+    return numbered.filter(~F.col("_ghost")).drop("_ghost")
 
 
 def previous_revision(revisions: DataFrame) -> DataFrame:
@@ -84,14 +152,6 @@ def line_deltas_udf(old: pd.Series, new: pd.Series) -> pd.Series:
     return pd.Series([linediff.line_deltas(a, b) for a, b in zip(old, new)])
 
 
-def spread_rows(paired: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Rehash rows by revision so the diff work of one long page is shared by many tasks."""
-    keys = ["page_id", "revision_id", "position"]
-    if partitions:
-        return paired.repartition(partitions, *keys)
-    return paired.repartition(*keys)
-
-
 def diff_pairs(paired: DataFrame) -> DataFrame:
     """Add ``lines``, ``prev_lines`` and ``deltas`` to rows carrying ``text`` and ``prev_text``."""
     return (
@@ -101,12 +161,13 @@ def diff_pairs(paired: DataFrame) -> DataFrame:
     )
 
 
-def with_deltas(revisions: DataFrame, spread: bool = True) -> DataFrame:
-    """Every column plus ``position``, ``deltas`` against the predecessor, and ``lines``."""
-    paired = with_previous(revisions)
-    if spread:
-        paired = spread_rows(paired)
-    return diff_pairs(paired)
+def with_deltas(revisions: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Every column plus ``position``, ``deltas`` against the predecessor, and ``lines``.
+
+    The pairs come out of ``with_previous`` hashed by piece, so the diff work of one long page
+    is already shared by as many tasks as the page has pieces.
+    """
+    return diff_pairs(with_previous(revisions, partitions))
 
 
 def revision_deltas(revisions: DataFrame) -> DataFrame:
@@ -133,10 +194,10 @@ def patches(revisions: DataFrame) -> DataFrame:
     )
 
 
-def revision_diffs(revisions: DataFrame, spread: bool = True) -> DataFrame:
+def revision_diffs(revisions: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each revision with ``text`` replaced by its patch against the previous one; all other
     columns kept, in the input's column order."""
-    diffed = with_deltas(revisions, spread=spread).withColumn("text", patch_text("deltas"))
+    diffed = with_deltas(revisions, partitions).withColumn("text", patch_text("deltas"))
     return diffed.select(*revisions.columns)
 
 

@@ -51,15 +51,18 @@ def revision_order(revisions: DataFrame, partitions: int | None = None) -> DataF
     return with_previous(revisions, partitions).select("page_id", "position", "revision_id", "timestamp")
 
 
-def sorted_pieces(revisions: DataFrame, partitions: int | None = None) -> DataFrame:
+def sorted_pieces(
+    revisions: DataFrame, partitions: int | None = None, tie: Sequence[Column] = ()
+) -> DataFrame:
     """The revisions range-sorted by page order and stored, with ``_part``, the range
     partition, and ``_seq``, increasing along the order.
 
     The sorted rows are written once as a table in a new folder below the checkpoint folder,
     so every later step sees the same cut even if an executor is lost and work is redone.
+    ``tie`` adds sort keys after the page order.
     """
     spark = revisions.sparkSession
-    order = [F.col("page_id").asc(), *page_order()]
+    order = [F.col("page_id").asc(), *page_order(), *tie]
     ranged = (
         revisions.repartitionByRange(partitions, *order)
         if partitions
@@ -75,10 +78,11 @@ def sorted_pieces(revisions: DataFrame, partitions: int | None = None) -> DataFr
     return spark.read.parquet(folder)
 
 
-def boundary_rows(pieces: DataFrame) -> DataFrame:
+def boundary_rows(pieces: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per piece of a page that continues a piece of an earlier partition: the
     piece's ``_part`` and ``page_id``, the last revision before it, and in ``_shift`` one less
-    than the number of the page's rows before it.
+    than the number of the page's rows before it. ``carry`` names more columns of that last
+    revision to keep.
 
     Only the first and the last page of each partition can cross a boundary, so everything
     here has at most two rows per partition. The per-partition bounds are broadcast: they hold
@@ -92,7 +96,7 @@ def boundary_rows(pieces: DataFrame) -> DataFrame:
     )
     ends = edges.groupBy("_part", "page_id").agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.max_by(F.struct("revision_id", "text"), "_seq").alias("_last"),
+        F.max_by(F.struct("revision_id", "text", *carry), "_seq").alias("_last"),
     )
     along = Window.partitionBy("page_id").orderBy("_part")
     links = ends.select(
@@ -108,22 +112,30 @@ def boundary_rows(pieces: DataFrame) -> DataFrame:
         F.lit(-1).cast("long").alias("_seq"),
         F.col("_last.revision_id").alias("revision_id"),
         F.col("_last.text").alias("text"),
+        *[F.col(f"_last.{c}").alias(c) for c in carry],
         (F.col("_before") - 1).alias("_shift"),
         F.lit(True).alias("_ghost"),
     )
 
 
-def with_previous(revisions: DataFrame, partitions: int | None = None) -> DataFrame:
+def with_previous(
+    revisions: DataFrame,
+    partitions: int | None = None,
+    tie: Sequence[Column] = (),
+    carry: Sequence[str] = (),
+) -> DataFrame:
     """Every column plus ``position``, ``prev_revision_id`` and ``prev_text`` (null for the
     first row of a page). Repeated rows are neighbours, so a repeat's predecessor is its copy.
 
     Each piece of a page, a page within one range partition, is numbered by a window over
     ``(_part, page_id)``. A piece that continues an earlier partition starts with its boundary
     row, which gives the piece's first revision its predecessor and shifts the positions.
+    ``tie`` adds sort keys after the page order; each column named in ``carry`` gets its
+    predecessor's value as ``prev_<name>`` too.
     """
-    pieces = sorted_pieces(revisions, partitions)
+    pieces = sorted_pieces(revisions, partitions, tie)
     real = pieces.withColumn("_shift", F.lit(None).cast("long")).withColumn("_ghost", F.lit(False))
-    both = real.unionByName(boundary_rows(pieces), allowMissingColumns=True)
+    both = real.unionByName(boundary_rows(pieces, carry), allowMissingColumns=True)
     w = Window.partitionBy("_part", "page_id").orderBy("_seq")
     shift = F.coalesce(F.first("_shift").over(w), F.lit(0))
     numbered = both.select(
@@ -132,6 +144,7 @@ def with_previous(revisions: DataFrame, partitions: int | None = None) -> DataFr
         (F.row_number().over(w) + shift).cast("int").alias("position"),
         F.lag("revision_id").over(w).alias("prev_revision_id"),
         F.lag("text").over(w).alias("prev_text"),
+        *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry],
     )
     return numbered.filter(~F.col("_ghost")).drop("_ghost")
 

@@ -7,7 +7,8 @@ batch replayed after a restart overwrites its own output instead of adding to it
    id, unique across batches, so exact repeats stay separate rows.
 2. The pages the batch touches are re-ordered over their stored history plus the batch. Only
    those pages are read back, found by a semi join on page id, so a batch costs in proportion
-   to the pages it touches, not to the whole history.
+   to the pages it touches, not to the whole history. The ordering is the batch diff's own,
+   range-sorted pieces, so a long page is numbered by many tasks.
 3. A patch is written (``patches/batch=N``) for every row of those pages that is new or whose
    predecessor is no longer the one its last patch was made against. Rows whose predecessor
    did not change keep their earlier patch.
@@ -18,7 +19,7 @@ arrived it equals the batch diff of the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.revisions import patch_text
@@ -61,10 +62,9 @@ def _diff_batch(root: str, columns: list[str]):
         else:
             pages = batch
 
-        w = Window.partitionBy("page_id").orderBy(*rv.page_order(), F.col("arrival"))
-        paired = pages.withColumn("prev_arrival", F.lag("arrival").over(w)).withColumn(
-            "prev_text", F.lag("text").over(w)
-        )
+        # Same page order as the batch diff, cut into range-sorted pieces so a long page is
+        # spread over many tasks; arrival breaks ties between repeats.
+        paired = rv.with_previous(pages, tie=[F.col("arrival").asc()], carry=["arrival"])
 
         emitted = _read_or_none(spark, _folder(root, "patches"))
         if emitted is not None:

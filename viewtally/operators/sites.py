@@ -28,10 +28,12 @@ def site_observations(raw: DataFrame) -> DataFrame:
 
 
 def devices_of(ua) -> F.Column:
-    """The device families whose name the agent text contains, case-sensitively, in list order."""
-    names = F.array(*[F.lit(d) for d in DEVICE_FAMILIES])
+    """The device families whose name the agent text contains, case-sensitively, in list order.
+
+    Built from plain ``contains`` tests, without a lambda, so it stays in generated code.
+    """
     agent = F.col(ua) if isinstance(ua, str) else ua
-    return F.filter(names, lambda d: agent.contains(d))
+    return F.array_compact(F.array(*[F.when(agent.contains(d), F.lit(d)) for d in DEVICE_FAMILIES]))
 
 
 def site_totals(observations: DataFrame) -> DataFrame:

@@ -30,6 +30,10 @@ CASES = {
     "top_articles_per_hour": (requests.top_articles_per_hour, requests_sql.TOP_ARTICLES_PER_HOUR_SQL),
     "top_articles_per_wiki_day": (requests.top_articles_per_wiki_day, requests_sql.TOP_ARTICLES_PER_WIKI_DAY_SQL),
     "hourly_range_scan": (requests.hourly_range_scan, requests_sql.HOURLY_RANGE_SCAN_SQL),
+    "trailing_day_page_views": (requests.trailing_day_page_views, requests_sql.TRAILING_DAY_PAGE_VIEWS_SQL),
+    "external_requests": (requests.external_requests, requests_sql.EXTERNAL_REQUESTS_SQL),
+    "project_short_name": (requests.project_short_name, requests_sql.PROJECT_SHORT_NAME_SQL),
+    "trending_articles": (requests.trending_articles, requests_sql.TRENDING_ARTICLES_SQL),
     "trailing_day_scan": (requests.trailing_day_scan, requests_sql.TRAILING_DAY_SCAN_SQL),
     "site_extract": (sites.site_extract, sites_sql.SITE_EXTRACT_SQL),
     "user_agent_extract": (sites.user_agent_extract, sites_sql.USER_AGENT_EXTRACT_SQL),
@@ -63,3 +67,17 @@ def test_upsert_matches_sql(spark, tables, scratch):
 
     merged = jobs.page_view_upsert(spark, tables, table_root=f"{scratch}/hourly_views")
     assert_same_rows(merged, tables, quality_sql.PAGE_VIEW_UPSERT_SQL)
+
+
+def test_page_view_job_matches_sql(spark, tables, scratch):
+    from viewtally.plans import jobs
+
+    written = jobs.page_view_report(spark, tables, out_directory=f"{scratch}/pageviews")
+    assert_same_rows(written, tables, requests_sql.PAGE_VIEW_JOB_SQL)
+
+
+def test_tsv_lines_match_sql(spark, tables, scratch):
+    from viewtally.plans import jobs
+
+    lines = jobs.tsv_sink(spark, tables, out_directory=f"{scratch}/by_all")
+    assert_same_rows(lines, tables, requests_sql.TSV_SINK_SQL)

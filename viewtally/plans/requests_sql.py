@@ -5,11 +5,18 @@ report's rules plainly and independently of the Spark code: JSON decoding, the f
 the article and host rules and the hour arithmetic are written again in DuckDB's own functions.
 """
 
-# Text-source rows decoded into the request fields; rows that are not one JSON object are left
-# out. ``dt_hour`` is the hour of ``dt``, null when ``dt`` does not have the accepted shape.
-DECODED_VIEWS = r"""
+
+def decoded_views(rows_where: str = "TRUE") -> str:
+    """Text-source rows kept by ``rows_where`` decoded into the request fields; rows that are not
+    one JSON object are left out. ``dt_hour`` is the hour of ``dt``, null when ``dt`` does not
+    have the accepted shape. The statement ends inside its WITH list, ready for more CTEs or
+    the final SELECT."""
+    return _DECODED_VIEWS_TEMPLATE.replace("{rows_where}", rows_where)
+
+
+_DECODED_VIEWS_TEMPLATE = r"""
 WITH raw AS (
-    SELECT * FROM webrequest_raw WHERE webrequest_source = 'webrequest_text'
+    SELECT * FROM webrequest_raw WHERE webrequest_source = 'webrequest_text' AND ({rows_where})
 ),
 objects AS (
     SELECT *,
@@ -68,6 +75,8 @@ valid AS (
 )
 """
 
+DECODED_VIEWS = decoded_views()
+
 VIEWS_BY_PROJECT_SQL = DECODED_VIEWS + """
 SELECT hour, project, count(*) AS views FROM valid GROUP BY hour, project
 """
@@ -247,3 +256,80 @@ WHERE webrequest_source = 'webrequest_text'
   AND make_timestamp(year, month, day, hour, 0, 0)
       BETWEEN TIMESTAMP '2026-06-02 12:00:00' AND TIMESTAMP '2026-06-03 12:00:00'
 """
+
+# The five datasets of the page-view job stacked into one table; a dataset's missing key
+# columns are null.
+_FIVE_DATASETS = """
+, weird AS (
+    SELECT *, dt_hour AS hour FROM views WHERE dt_hour IS NOT NULL AND contains(article, '%')
+)
+SELECT 'by_project' AS dataset, hour, CAST(NULL AS VARCHAR) AS article, project,
+    CAST(NULL AS VARCHAR) AS language, count(*) AS views
+FROM valid GROUP BY hour, project
+UNION ALL
+SELECT 'by_language', hour, NULL, NULL, language, count(*) FROM valid GROUP BY hour, language
+UNION ALL
+SELECT 'by_article', hour, article, NULL, NULL, count(*) FROM valid GROUP BY hour, article
+UNION ALL
+SELECT 'by_all', hour, article, project, language, count(*)
+FROM valid GROUP BY hour, article, project, language
+UNION ALL
+SELECT 'by_weird_utf8', hour, NULL, project, language, count(*)
+FROM weird GROUP BY hour, project, language
+"""
+
+PAGE_VIEW_JOB_SQL = DECODED_VIEWS + _FIVE_DATASETS
+
+# Directory hours from two days to one day before 2026-06-04 12:00 UTC, both ends included.
+TRAILING_DAY_PAGE_VIEWS_SQL = decoded_views(
+    "make_timestamp(year, month, day, hour, 0, 0) "
+    "BETWEEN TIMESTAMP '2026-06-02 12:00:00' AND TIMESTAMP '2026-06-03 12:00:00'"
+) + _FIVE_DATASETS
+
+TSV_SINK_SQL = DECODED_VIEWS + """
+, counts AS (
+    SELECT hour, article, project, language, count(*) AS views
+    FROM valid GROUP BY hour, article, project, language
+)
+SELECT concat_ws(chr(9), CAST(hour AS VARCHAR), article, project, language,
+    CAST(views AS VARCHAR)) AS line
+FROM counts
+"""
+
+EXTERNAL_REQUESTS_SQL = DECODED_VIEWS + """
+SELECT key, hostname, sequence, ip, x_forwarded_for,
+    NOT (x_forwarded_for = '-' AND internal) AS external
+FROM timed
+WHERE ip IS NOT NULL AND NOT (x_forwarded_for IS NULL AND internal)
+"""
+
+# Project name to short suffix, the twelve entries of the original job's map.
+PROJECT_SHORT_NAME_SQL = DECODED_VIEWS + """
+, short_names(project, short) AS (
+    VALUES ('wikipedia', ''), ('wikibooks', '.b'), ('wiktionary', '.d'),
+           ('wikimediafoundation', '.f'), ('wikimedia', '.m'), ('wikinews', '.n'),
+           ('wikiquote', '.q'), ('wikisource', '.s'), ('wikiversity', '.v'),
+           ('wikivoyage', '.voy'), ('mediawiki', '.w'), ('wikidata', '.wd')
+)
+SELECT p.project, s.short
+FROM (SELECT DISTINCT project FROM views) p LEFT JOIN short_names s ON p.project = s.project
+"""
+
+TRENDING_ARTICLES_SQL = DECODED_VIEWS + """
+, counts AS (SELECT hour, article, count(*) AS views FROM valid GROUP BY hour, article),
+sums AS (
+    SELECT hour, article, views,
+        coalesce(sum(views) OVER w, 0) AS s1,
+        coalesce(sum(views * views) OVER w, 0) AS s2
+    FROM counts
+    WINDOW w AS (PARTITION BY article ORDER BY hour RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING)
+),
+scored AS (
+    SELECT hour, article, views, s1 / 24.0 AS mean_prev,
+        sqrt(CAST(24 * s2 - s1 * s1 AS DOUBLE)) / 24.0 AS sd_prev, 24 * s2 - s1 * s1 AS spread
+    FROM sums
+    WHERE hour >= (SELECT min(hour) FROM counts) + 24 AND views > 0
+)
+SELECT hour, article, views, mean_prev, sd_prev, (views - mean_prev) / sd_prev AS z
+FROM scored WHERE spread > 0
+"""

@@ -81,3 +81,13 @@ def test_tsv_lines_match_sql(spark, tables, scratch):
 
     lines = jobs.tsv_sink(spark, tables, out_directory=f"{scratch}/by_all")
     assert_same_rows(lines, tables, requests_sql.TSV_SINK_SQL)
+
+
+def test_page_view_job_quarantine_matches_sql(spark, tables, scratch):
+    from viewtally.plans import jobs
+    from viewtally.sources.tables import read_table
+
+    out = f"{scratch}/pageviews"
+    jobs.page_view_job(spark, read_table(spark, tables, "webrequest_raw"), out)
+    stored = spark.read.parquet(f"{out}/_quarantine")
+    assert_same_rows(stored, tables, requests_sql.WEB_REQUEST_QUARANTINE_SQL)

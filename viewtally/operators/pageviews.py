@@ -244,3 +244,41 @@ def approx_distinct_articles(views: DataFrame, rsd: float = 0.01) -> DataFrame:
 def project_short_names(views: DataFrame) -> DataFrame:
     """Each distinct project of the page views with its short suffix, null when unlisted."""
     return views.select("project").distinct().withColumn("short", project_short_name("project"))
+
+
+def views_and_failures(raw: DataFrame) -> DataFrame:
+    """One pass over raw log rows that yields both the finest-grain view counts and the rows
+    the original job would fail on.
+
+    Each row is decoded and checked once. A page view is grouped by ``hour, article, project,
+    language``; a failing row keeps ``key, value``, its directory as ``dir_year, dir_month,
+    dir_day, dir_hour`` and its ``reason``, plus a
+    row id so that it stays a group of its own. One aggregate then serves both outputs, so the
+    log is read and parsed a single time: rows with a null ``reason`` are the counts in
+    ``views``, the others are the quarantine, one row each. Requests that do not count
+    (auto-login paths) are in neither.
+    """
+    from viewtally.sources.weblogs import DIRECTORY_COLUMNS, failure_reason, parse_requests
+
+    parsed = parse_requests(raw).withColumn("reason", failure_reason())
+    r = F.col("request")
+    counted = F.col("reason").isNull() & ~r["uri_path"].startswith(AUTO_LOGIN_PREFIX)
+    failed = F.col("reason").isNotNull()
+    language, project = host_language_project(r["uri_host"])
+    keys = [
+        F.when(counted, hour_bucket(r["dt"])).alias("hour"),
+        F.when(counted, article_path(r["uri_path"])).alias("article"),
+        F.when(counted, project).alias("project"),
+        F.when(counted, language).alias("language"),
+        F.when(failed, F.col("key")).alias("key"),
+        F.when(failed, F.col("value")).alias("value"),
+        *[F.when(failed, F.col(c)).alias(f"dir_{c}") for c in DIRECTORY_COLUMNS],
+        "reason",
+        F.when(failed, F.monotonically_increasing_id()).alias("_row"),
+    ]
+    return (
+        parsed.filter(counted | failed)
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("views"))
+        .drop("_row")
+    )

@@ -24,7 +24,7 @@ from viewtally.session import run_folder
 from viewtally.sources.avro import read_avro, write_avro
 from viewtally.sources.tables import read_table
 from viewtally.sources.tsv import read_lines, write_tsv
-from viewtally.sources.weblogs import hourly_range, quarantine, web_requests
+from viewtally.sources.weblogs import DIRECTORY_COLUMNS, hourly_range, web_requests
 
 KEY_COLUMNS = ["hour", "article", "project", "language"]
 
@@ -34,16 +34,21 @@ def count_page_views(
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """The five count datasets of a range of text-source hours, and the quarantined records.
 
-    The finest-grain counts are written once as a Parquet table in a new folder below the
-    session's checkpoint folder and read back: the five roll-ups start from that stored table,
-    so the log is parsed and shuffled once for all of them and a lost executor costs no recount
-    of the raw log.
+    The log is read and parsed once: ``views_and_failures`` tallies the page views at the
+    finest grain and keeps the failing rows in the same aggregate. That result is written as a
+    Parquet table in a new folder below the session's checkpoint folder and read back, so the
+    five roll-ups and the quarantine all start from the stored table and a lost executor costs
+    no re-read of the raw log.
     """
     rows = hourly_range(raw, start, end)
-    stored = run_folder(spark, "finest_counts")
-    pv.finest_counts(pv.page_views(web_requests(rows))).write.parquet(stored)
-    finest = spark.read.parquet(stored)
-    return pv.dataset_counts(finest), quarantine(rows)
+    stored = run_folder(spark, "page_view_tallies")
+    pv.views_and_failures(rows).write.parquet(stored)
+    tallies = spark.read.parquet(stored)
+    finest = tallies.filter(F.col("reason").isNull()).select(*KEY_COLUMNS, "views")
+    failed = tallies.filter(F.col("reason").isNotNull()).select(
+        "key", "value", *[F.col(f"dir_{c}").alias(c) for c in DIRECTORY_COLUMNS], "reason"
+    )
+    return pv.dataset_counts(finest), failed
 
 
 def _write_all(writes: dict[str, Callable[[], None]]) -> None:

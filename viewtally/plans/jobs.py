@@ -144,10 +144,17 @@ def current_counts(spark: SparkSession, table_root: str, base: DataFrame) -> Dat
 
 
 def merge_counts(existing: DataFrame, fresh: DataFrame) -> DataFrame:
-    """One row per key of either input, its views summed over every row of both."""
+    """One row per key of either input, its views summed over every row of both.
+
+    Both inputs hold at most one row per key, so a map-side combine would save little. The
+    rows are range-partitioned by ``hour, article`` instead, which serves the sum and the
+    hour-partitioned write with one shuffle: an hour holding much of the data is cut across
+    several tasks, and each task writes files for a few adjacent hours only.
+    """
     cols = KEY_COLUMNS + ["views"]
     both = existing.select(*cols).unionByName(fresh.select(*cols))
-    return both.groupBy(*KEY_COLUMNS).agg(F.sum("views").cast("long").alias("views"))
+    ranged = both.repartitionByRange("hour", "article")
+    return ranged.groupBy(*KEY_COLUMNS).agg(F.sum("views").cast("long").alias("views"))
 
 
 def upsert_counts(
@@ -168,9 +175,7 @@ def upsert_counts(
     existing = current_counts(spark, root, base)
     sequence = 1 + max((r["sequence"] for r in runs), default=0)
     version = f"{root}/version={sequence}"
-    merge_counts(existing, fresh).repartition("hour").write.mode("overwrite").partitionBy(
-        "hour"
-    ).parquet(version)
+    merge_counts(existing, fresh).write.mode("overwrite").partitionBy("hour").parquet(version)
     record = {"run_id": run_id, "sequence": sequence, "version": version}
     spark.createDataFrame([record], _RUN_SCHEMA).coalesce(1).write.mode("overwrite").json(
         f"{root}/_runs/{sequence}"

@@ -140,7 +140,14 @@ def current_counts(spark: SparkSession, table_root: str, base: DataFrame) -> Dat
     if not runs:
         return base
     last = max(runs, key=lambda r: r["sequence"])
-    return spark.read.parquet(last["version"])
+    return _stored_version(spark, last["version"])
+
+
+def _stored_version(spark: SparkSession, version: str) -> DataFrame:
+    """A stored version with the table's own columns: the ``hour`` folders come back first and
+    as BIGINT, not last and as the integer type Spark infers from folder names."""
+    stored = spark.read.parquet(version)
+    return stored.select(F.col("hour").cast("long").alias("hour"), *KEY_COLUMNS[1:], "views")
 
 
 def merge_counts(existing: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -180,8 +187,7 @@ def upsert_counts(
     spark.createDataFrame([record], _RUN_SCHEMA).coalesce(1).write.mode("overwrite").json(
         f"{root}/_runs/{sequence}"
     )
-    stored = spark.read.parquet(version)
-    return stored.select(F.col("hour").cast("long").alias("hour"), *KEY_COLUMNS[1:], "views")
+    return _stored_version(spark, version)
 
 
 def page_view_upsert(spark: SparkSession, tables_dir: str, table_root: str | None = None,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.operators.pageviews import day_of_hour, sum_views
+from viewtally.session import run_folder
 
 TOP_K = 100
 
@@ -45,7 +46,15 @@ def trending_articles(by_article: DataFrame, hours: int = TREND_HOURS) -> DataFr
     the rows inside ``rangeBetween(-hours, -1)`` divided by ``hours``. Both are integers, so
     the variance ``(hours·Σv² − (Σv)²) / hours²`` is exact before the square root. Only hours
     with a full baseline inside the counted span are scored.
+
+    The counts are stored once below the checkpoint folder: the first hour of the span is read
+    from that table, and the scores start from it, so the raw log behind the counts is not
+    read a second time for the one number.
     """
+    spark = by_article.sparkSession
+    stored = run_folder(spark, "article_counts")
+    by_article.select("hour", "article", "views").write.parquet(stored)
+    by_article = spark.read.parquet(stored)
     first_hour = by_article.select(F.min("hour")).scalar()
     baseline = Window.partitionBy("article").orderBy("hour").rangeBetween(-hours, -1)
     v = F.col("views").cast("long")

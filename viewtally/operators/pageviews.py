@@ -254,9 +254,13 @@ def views_and_failures(raw: DataFrame) -> DataFrame:
     language``; a failing row keeps ``key, value``, its directory as ``dir_year, dir_month,
     dir_day, dir_hour`` and its ``reason``, plus a
     row id so that it stays a group of its own. One aggregate then serves both outputs, so the
-    log is read and parsed a single time: rows with a null ``reason`` are the counts in
-    ``views``, the others are the quarantine, one row each. Requests that do not count
-    (auto-login paths) are in neither.
+    log is read and parsed a single time: rows with a null ``reason`` and an ``hour`` are the
+    counts in ``views``, rows with a ``reason`` are the quarantine, one row each. Requests that
+    neither count nor fail (auto-login paths) make up one more group whose keys are all null.
+
+    Nothing is filtered before the aggregate on purpose: a filter on decoded fields would be
+    moved below the decoding by the optimizer and parse every record again, while the extra
+    group costs one hash entry per task. Readers of the result pick the rows they need.
     """
     from viewtally.sources.weblogs import DIRECTORY_COLUMNS, failure_reason, parse_requests
 
@@ -277,8 +281,7 @@ def views_and_failures(raw: DataFrame) -> DataFrame:
         F.when(failed, F.monotonically_increasing_id()).alias("_row"),
     ]
     return (
-        parsed.filter(counted | failed)
-        .groupBy(*keys)
+        parsed.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("views"))
         .drop("_row")
     )

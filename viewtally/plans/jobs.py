@@ -44,7 +44,9 @@ def count_page_views(
     stored = run_folder(spark, "page_view_tallies")
     pv.views_and_failures(rows).write.parquet(stored)
     tallies = spark.read.parquet(stored)
-    finest = tallies.filter(F.col("reason").isNull()).select(*KEY_COLUMNS, "views")
+    finest = tallies.filter(F.col("reason").isNull() & F.col("hour").isNotNull()).select(
+        *KEY_COLUMNS, "views"
+    )
     failed = tallies.filter(F.col("reason").isNotNull()).select(
         "key", "value", *[F.col(f"dir_{c}").alias(c) for c in DIRECTORY_COLUMNS], "reason"
     )

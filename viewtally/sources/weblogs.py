@@ -163,13 +163,20 @@ def parse_requests(raw: DataFrame) -> DataFrame:
 
     ``bad_json`` is true when the value is not one JSON object: empty, truncated, an array or
     a scalar. Unknown fields are ignored; missing fields and JSON nulls give null.
+
+    The decoded struct comes out of a one-element ``inline_outer``, one row in and one row
+    out. Decoding is the costly step, and a filter on a decoded field above a plain projection
+    would be moved below it by the optimizer, decoding every record again inside the filter.
+    A filter cannot move below the generator that makes the column it reads, so each record
+    is decoded exactly once however many filters follow.
     """
     parsed = F.from_json(
         F.col("value"),
         REQUEST_DECODE_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
     )
-    return raw.withColumn("request", parsed).withColumn(
+    decoded = F.array(F.struct(parsed.alias("request")))
+    return raw.select("*", F.inline_outer(decoded)).withColumn(
         "bad_json",
         F.col("request").isNull() | F.col(f"request.{CORRUPT_FIELD}").isNotNull(),
     )

@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from viewtally.operators import pageviews as pv
 from viewtally.operators import sites
-from viewtally.schemas import REQUEST_FIELDS
-from viewtally.sources.weblogs import DIRECTORY_COLUMNS, failure_reason, parse_requests
+from viewtally.sources.weblogs import DIRECTORY_COLUMNS
 
 KEY_COLUMNS = ["hour", "article", "project", "language"]
 
@@ -33,18 +32,10 @@ def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
-def page_view_batch(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid-view counts at ``(hour, article, project, language)`` and quarantined rows of one
-    batch of raw text-source rows."""
-    parsed = parse_requests(rows).withColumn("reason", failure_reason())
-    bad = parsed.filter(F.col("reason").isNotNull()).select(
-        "key", "value", *DIRECTORY_COLUMNS, "reason"
-    )
-    good = parsed.filter(F.col("reason").isNull()).select(
-        "key", *[F.col(f"request.{name}").alias(name) for name in REQUEST_FIELDS]
-    )
-    counts = pv.views_by_all(pv.page_views(good))
-    return counts, bad
+def page_view_batch(rows: DataFrame) -> DataFrame:
+    """The tallies of one batch of raw text-source rows: page views at the finest grain and
+    the failing rows, from one decode of each row (see ``views_and_failures``)."""
+    return pv.views_and_failures(rows)
 
 
 def site_batch(rows: DataFrame) -> DataFrame:
@@ -52,32 +43,23 @@ def site_batch(rows: DataFrame) -> DataFrame:
     return sites.site_totals(sites.site_observations(rows))
 
 
-def _writer(out_root: str, quarantine_root: str | None,
-            batch: Callable[[DataFrame], DataFrame | tuple[DataFrame, DataFrame]]):
+def _writer(out_root: str, batch: Callable[[DataFrame], DataFrame]):
     def write(rows: DataFrame, batch_id: int) -> None:
-        result = batch(rows)
-        if isinstance(result, tuple):
-            # Two outputs read the same batch: keep it once rather than read the files twice.
-            rows.persist()
-            counts, bad = result
-            bad.write.mode("overwrite").parquet(_batch_folder(quarantine_root, batch_id))
-        else:
-            counts = result
-        counts.write.mode("overwrite").parquet(_batch_folder(out_root, batch_id))
-        rows.unpersist()
+        batch(rows).write.mode("overwrite").parquet(_batch_folder(out_root, batch_id))
 
     return write
 
 
-def start_page_view_stream(raw_stream: DataFrame, out_root: str, quarantine_root: str,
-                           checkpoint: str, available_now: bool = True):
+def start_page_view_stream(raw_stream: DataFrame, out_root: str, checkpoint: str,
+                           available_now: bool = True):
     """Start counting a stream of raw rows; returns the running ``StreamingQuery``.
 
-    Only rows of the text source are counted. ``available_now`` processes what is there and
+    Only rows of the text source are counted. Each batch writes its tallies, counts and
+    failing rows together, to its own folder. ``available_now`` processes what is there and
     stops; otherwise the query keeps running with the default trigger.
     """
     rows = raw_stream.filter(F.col("webrequest_source") == "webrequest_text")
-    writer = rows.writeStream.foreachBatch(_writer(out_root, quarantine_root, page_view_batch))
+    writer = rows.writeStream.foreachBatch(_writer(out_root, page_view_batch))
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -88,7 +70,7 @@ def start_site_totals_stream(raw_stream: DataFrame, out_root: str, checkpoint: s
                              available_now: bool = True):
     """Start counting requests per site over a stream of raw text-source rows."""
     rows = raw_stream.filter(F.col("webrequest_source") == "webrequest_text")
-    writer = rows.writeStream.foreachBatch(_writer(out_root, None, site_batch))
+    writer = rows.writeStream.foreachBatch(_writer(out_root, site_batch))
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -96,9 +78,12 @@ def start_site_totals_stream(raw_stream: DataFrame, out_root: str, checkpoint: s
 
 
 def page_view_totals(spark: SparkSession, out_root: str) -> DataFrame:
-    """The running counts: every batch folder summed per key."""
-    counts = spark.read.parquet(out_root)
-    return counts.groupBy(*KEY_COLUMNS).agg(F.sum("views").cast("long").alias("views"))
+    """The running valid-view counts: every batch folder's view tallies summed per key."""
+    tallies = spark.read.parquet(out_root)
+    views = tallies.filter(
+        F.col("reason").isNull() & F.col("hour").isNotNull() & ~pv.is_percent()
+    )
+    return views.groupBy(*KEY_COLUMNS).agg(F.sum("views").cast("long").alias("views"))
 
 
 def site_running_totals(spark: SparkSession, out_root: str) -> DataFrame:
@@ -107,9 +92,16 @@ def site_running_totals(spark: SparkSession, out_root: str) -> DataFrame:
     return counts.groupBy("site").agg(F.sum("total").cast("long").alias("total"))
 
 
-def quarantined(spark: SparkSession, quarantine_root: str) -> DataFrame:
-    """Every quarantined row written so far, with the batch that found it."""
-    return spark.read.parquet(quarantine_root)
+def quarantined(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every failing row written so far, with its reason and the batch that found it."""
+    tallies = spark.read.parquet(out_root)
+    return tallies.filter(F.col("reason").isNotNull()).select(
+        "key",
+        "value",
+        *[F.col(f"dir_{c}").alias(c) for c in DIRECTORY_COLUMNS],
+        "reason",
+        "batch",
+    )
 
 
 def compact(spark: SparkSession, out_root: str, compacted: str,

@@ -258,9 +258,9 @@ def views_and_failures(raw: DataFrame) -> DataFrame:
     counts in ``views``, rows with a ``reason`` are the quarantine, one row each. Requests that
     neither count nor fail (auto-login paths) make up one more group whose keys are all null.
 
-    Nothing is filtered before the aggregate on purpose: a filter on decoded fields would be
-    moved below the decoding by the optimizer and parse every record again, while the extra
-    group costs one hash entry per task. Readers of the result pick the rows they need.
+    Nothing is filtered before the aggregate on purpose: both outputs come from the same
+    groups, and the extra group costs one hash entry per task. Readers of the result pick the
+    rows they need.
     """
     from viewtally.sources.weblogs import DIRECTORY_COLUMNS, failure_reason, parse_requests
 

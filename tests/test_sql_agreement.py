@@ -23,6 +23,7 @@ CASES = {
     "host_language_project": (requests.host_language_project, requests_sql.HOST_LANGUAGE_PROJECT_SQL),
     "external_views_by_project": (requests.external_views_by_project, requests_sql.EXTERNAL_VIEWS_BY_PROJECT_SQL),
     "daily_views_by_project": (requests.daily_views_by_project, requests_sql.DAILY_VIEWS_BY_PROJECT_SQL),
+    "hourly_views_rollup": (requests.hourly_views_rollup, requests_sql.HOURLY_VIEWS_ROLLUP_SQL),
     "distinct_articles_per_project": (requests.distinct_articles_per_project, requests_sql.DISTINCT_ARTICLES_PER_PROJECT_SQL),
     "views_by_title": (requests.views_by_title, requests_sql.VIEWS_BY_TITLE_SQL),
     "unknown_article_reasons": (requests.unknown_article_reasons, requests_sql.UNKNOWN_ARTICLE_REASONS_SQL),

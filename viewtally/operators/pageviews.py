@@ -220,6 +220,26 @@ def daily_views_by_project(views: DataFrame) -> DataFrame:
     return sum_views(hourly.withColumn("day", day_of_hour()), ["day", "project"])
 
 
+def stored_count_rollup(counts: DataFrame) -> DataFrame:
+    """Daily and monthly views per article, project and language from stored hourly counts.
+
+    ``counts`` has ``hour, article, project, language, views``; a key may repeat because
+    several runs each counted part of an hour, and repeats add up. The result has ``grain``
+    (``day`` or ``month``), ``period`` (the UTC date the day or month starts), the three keys
+    and ``views``. Days are summed once from the hours, combining inside each task before the
+    shuffle, so a hot article costs one partial row per task; months are summed from the days,
+    which are at most 1/24 of the hours.
+    """
+    keys = ["article", "project", "language"]
+    daily = sum_views(counts.withColumn("period", day_of_hour()), ["period", *keys])
+    monthly = sum_views(daily.withColumn("period", F.trunc("period", "month")), ["period", *keys])
+    return (
+        daily.withColumn("grain", F.lit("day"))
+        .unionByName(monthly.withColumn("grain", F.lit("month")))
+        .select("grain", "period", *keys, "views")
+    )
+
+
 def distinct_articles_per_project(views: DataFrame) -> DataFrame:
     """Exact distinct articles and total valid views per hour and project."""
     per_article = sum_views(views_by_all(views), ["hour", "project", "article"])

@@ -196,3 +196,8 @@ def trailing_day_page_views(spark, tables_dir, now=DEFAULT_NOW):
     rows = trailing_rows(raw_log(spark, tables_dir), now)
     views = pv.page_views(web_requests(rows))
     return pv.union_datasets(pv.dataset_counts(pv.finest_counts(views)))
+
+
+def hourly_views_rollup(spark, tables_dir):
+    """Daily and monthly views from the stored ``hourly_views`` table alone."""
+    return pv.stored_count_rollup(read_table(spark, tables_dir, "hourly_views"))

@@ -333,3 +333,16 @@ scored AS (
 SELECT hour, article, views, mean_prev, sd_prev, (views - mean_prev) / sd_prev AS z
 FROM scored WHERE spread > 0
 """
+
+HOURLY_VIEWS_ROLLUP_SQL = """
+WITH daily AS (
+    SELECT CAST(to_timestamp(hour * 3600) AT TIME ZONE 'UTC' AS DATE) AS period,
+           article, project, language, sum(views) AS views
+    FROM hourly_views GROUP BY ALL
+)
+SELECT 'day' AS grain, period, article, project, language, CAST(views AS BIGINT) AS views FROM daily
+UNION ALL
+SELECT 'month', CAST(date_trunc('month', period) AS DATE), article, project, language,
+       CAST(sum(views) AS BIGINT)
+FROM daily GROUP BY ALL
+"""

@@ -18,8 +18,9 @@ from viewtally.llm.storage import stored
 EXACT_LANES = 8
 #: Bits of a sentence's hash, each counted in a lane of its own.
 BIT_LANES = 64
-#: A sentence ends behind these signs; longer ones count in stretches of so many characters.
-SENTENCES = r"(?<=[.!?\n])"
+#: A sentence ends with its line, or where white space follows these signs; longer ones count in
+#: stretches of so many characters.
+SENTENCES = r"(?<=[.!?]\s|\n)"
 STRETCHES = r"(?<=\G(?s:.{200}))"
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,16 +13,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their intermediate tables and streaming checkpoints below it, so every executor
-    sees them and they outlive a lost executor. On a cluster it must be set. A local-mode
-    session, where driver and executors share one machine, without the setting gets a new
-    folder of its own.
+    sees them and they outlive a lost executor. A session without the setting uses a folder in
+    its SQL warehouse, which every executor reaches as well.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="viewtally-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/viewtally-checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -22,12 +22,15 @@ LEAST_WORDS = 50
 #: Percent of the words that may stand in repeated three-word windows.
 MOST_REPEATED = 50
 
+#: What a line may end with, before white space.
+LINE_ENDS = ".!?…。！？:;\"”»)]"
+#: The rules that a line has to pass, given the line itself, its lower-case form and its number of words.
 LINE_RULES = rf"""
-    line RLIKE r'[.!?…。！？:;"”»)\]]\s*$'
-    AND NOT lower(line) RLIKE '{"|".join(BOILERPLATE)}'
-    AND regexp_count(line, r'(^|\s)[|»›>•·]+(?=\s|$)') * 5 <= regexp_count(line, r'\S+')
-    AND length(line) - length(translate(line, '#*$%&|<>', '')) <= regexp_count(line, r'\S+') div 5 + 1
-    AND regexp_count(line, '!!') * 5 <= regexp_count(line, r'\S+')
+    contains('{LINE_ENDS}', right(rtrim(' \t\r\u000B\u000C', l.line), 1))
+    AND NOT ({" OR ".join(f"contains(l.low, '{phrase}')" for phrase in BOILERPLATE)})
+    AND regexp_count(l.line, r'(^|\s)[|»›>•·]+(?=\s|$)') * 5 <= l.words
+    AND length(l.line) - length(translate(l.line, '#*$%&|<>', '')) <= l.words div 5 + 1
+    AND regexp_count(l.line, '!!') * 5 <= l.words
 """
 
 
@@ -65,7 +68,7 @@ def clean_lines(docs: DataFrame) -> DataFrame:
         ))
     """
     covered = "aggregate(repeated, struct(0L AS words, -2 AS last), (sum, at) -> struct(sum.words + least(3, at - sum.last) AS words, at AS last), sum -> sum.words)"
-    without_spaces = f"length(regexp_replace({{}}, r'{SPACES}', ''))"
+    read = r"transform(lines, line -> struct(line, lower(line) AS low, regexp_count(line, r'\S+') AS words))"
     counted = (
         docs.drop(*new)
         .withColumn("words", F.expr(f"filter(split({body}, r'{SPACES}'), w -> w <> '')"))
@@ -73,13 +76,13 @@ def clean_lines(docs: DataFrame) -> DataFrame:
         .withColumn("windows", F.expr(f"sort_array({windows})"))
         .withColumn("repeated", F.expr(repeated))
         .withColumn("n_words", F.expr("cast(size(words) AS long)"))
-        .withColumn("word_chars", F.expr(f"cast({without_spaces.format(body)} AS long)"))
+        .withColumn("word_chars", F.expr("cast(length(array_join(words, '')) AS long)"))
         .withColumn("n_symbols", F.expr(f"cast(length({body}) - length(translate({body}, '#*$%&|<>', '')) AS long)"))
         .withColumn("n_dup_lines", F.expr("cast(size(lines) - size(array_distinct(lines)) AS long)"))
         .withColumn("n_repeat_words", F.expr(covered))
         .withColumn("base_failed", F.expr(f"n_words < {LEAST_WORDS} OR 100 * n_repeat_words > {MOST_REPEATED} * n_words"))
-        .withColumn("cleaned", F.expr(f"array_join(filter(lines, line -> {LINE_RULES}), '\\n')"))
-        .withColumn("kept_chars", F.expr(f"cast({without_spaces.format('cleaned')} AS long)"))
+        .withColumn("cleaned", F.expr(f"array_join(transform(filter({read}, l -> {LINE_RULES}), l -> l.line), '\\n')"))
+        .withColumn("kept_chars", F.expr(f"cast(length(regexp_replace(cleaned, r'{SPACES}', '')) AS long)"))
         .withColumn("kept", F.expr(f"NOT base_failed AND kept_chars >= {LEAST_KEPT} * word_chars"))
     )
     return counted.select(*docs.drop(*new).columns, *new)

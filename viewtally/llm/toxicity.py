@@ -89,17 +89,17 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 120, rate: float = 0
         return Model(weights, -4.0)
     features, owners = word_features(words.distinct)
     known, features = np.unique(features, return_inverse=True)
-    sentence_of = np.repeat(np.arange(len(starts)), np.diff([*starts, len(words.codes)]))
+    lengths = np.diff(starts, append=len(words.codes))
     text_of = np.searchsorted(words.starts, starts, side="right") - 1
     small, bias = np.zeros(len(known)), -6.0
     steps, bias_steps = np.full(len(known), 1e-8), 1e-8
     for _ in range(rounds):
         values = np.bincount(owners, small[features], len(words.distinct))
-        sentence = expit(np.bincount(sentence_of, values[words.codes], len(starts)) + bias)
+        sentence = expit(np.add.reduceat(values[words.codes], starts) + bias)
         harmless = np.exp(np.bincount(text_of, np.log1p(-sentence), len(texts)))
         blame = np.where(toxic == 1, -harmless / np.maximum(1 - harmless, 1e-6), 1.0)
         pull = blame[text_of] * sentence / len(texts)
-        by_word = np.bincount(words.codes, pull[sentence_of], len(words.distinct))
+        by_word = np.bincount(words.codes, np.repeat(pull, lengths), len(words.distinct))
         slope = np.bincount(features, by_word[owners], len(known))
         steps += slope**2
         step = rate / np.sqrt(steps)

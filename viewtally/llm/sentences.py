@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.llm.storage import stored
 from viewtally.llm.words import hashes, mix, schema_text, slices
 
 #: The shortest run that counts: enough sentences and enough words.
@@ -85,11 +86,14 @@ def remove_repeated_sentences(docs: DataFrame, sentences: int = RUN_SENTENCES, w
             )
 
     every = kept.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(runs, f"run long, doc_id {id_type}, place long")
-    first = (
+    # Stored, so that the join below shuffles both sides alone and a run that half the corpus
+    # repeats can be split over many tasks.
+    first = stored(
         every.groupBy("run")
         .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max(F.struct("doc_id", "place")).alias("last"))
         .where("first <> last")
-        .select("run", "first")
+        .select("run", "first"),
+        "repeated-runs",
     )
     repeats = every.join(first, "run").where("struct(doc_id, place) <> first")
     by_document = repeats.groupBy("doc_id").agg(F.collect_set("place").alias("runs"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import spark_rows
-from viewtally.plans import jobs
+from viewtally.plans import jobs, requests
 from viewtally.sources.tables import read_table
 from viewtally.sources.tsv import read_lines, write_tsv
 
@@ -28,7 +28,25 @@ def test_upsert_adds_each_run_once(spark, scratch):
         (3, "/wiki/C", "wikibooks", "fr", 1),
     ]
     second = sorted(spark_rows(jobs.upsert_counts(spark, root, base, fresh, "run-2")))
-    assert second[0] == (1, "/wiki/A", "wikipedia", "en", 8)
+    assert second == [
+        (1, "/wiki/A", "wikipedia", "en", 8),
+        (2, "/wiki/B", "wikipedia", "de", 1),
+        (3, "/wiki/C", "wikibooks", "fr", 2),
+    ]
+
+
+def test_two_days_merged_in_turn_both_count_once(spark, small_tables, scratch):
+    root = f"{scratch}/hourly_views"
+    days = [("2026-06-02T00:00", "2026-06-02T23:00"), ("2026-06-03T00:00", "2026-06-04T23:00")]
+    for start, end in [*days, days[0]]:
+        merged = jobs.page_view_upsert(spark, small_tables, root, start, end)
+    assert sorted(spark_rows(merged), key=repr) == sorted(
+        spark_rows(jobs.page_view_upsert(spark, small_tables)), key=repr
+    )
+    total = merged.agg({"views": "sum"}).first()[0]
+    rollup = requests.hourly_views_rollup(spark, small_tables, root)
+    assert total > read_table(spark, small_tables, "hourly_views").agg({"views": "sum"}).first()[0]
+    assert rollup.agg({"views": "sum"}).first()[0] == 2 * total  # once by day, once by month
 
 
 def test_page_view_job_rerun_leaves_the_same_output(spark, small_tables, scratch):

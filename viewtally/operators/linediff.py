@@ -1,8 +1,8 @@
 """Minimal line diffs, for use inside Arrow-batched Spark tasks.
 
-The edit script is found with the linear-space variant of E. Myers, "An O(ND) Difference
-Algorithm and Its Variations" (Algorithmica 1, 1986): the middle snake of the forward and the
-reverse search splits the problem in two, and each half is solved the same way. Common prefixes
+The edit script is found as in section 4b of E. Myers, "An O(ND) Difference Algorithm and Its
+Variations" (Algorithmica 1, 1986): a search from each end meets halfway, which splits the
+problem in two, and each half is solved the same way. Common prefixes
 and suffixes are trimmed first, so the usual small edit of a long page costs little more than
 reading it. The result is always a shortest edit script; ties between several shortest scripts
 are broken deterministically.
@@ -13,69 +13,57 @@ workers by value.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import cycle
 
 INSERT = "INSERT"
 DELETE = "DELETE"
 CHANGE = "CHANGE"
 
 
-def _middle_split(a: Sequence[int], b: Sequence[int]) -> tuple[int, int] | None:
-    """A point (x, y) on a shortest edit path from a to b, or None if they share nothing."""
-    n, m = len(a), len(b)
-    max_d = (n + m + 1) // 2
-    offset = max_d
-    length = 2 * max_d + 2
-    v1 = [-1] * length
-    v2 = [-1] * length
-    v1[offset + 1] = 0
-    v2[offset + 1] = 0
-    delta = n - m
-    odd = delta % 2 != 0
-    k1_start = k1_end = k2_start = k2_end = 0
-    for d in range(max_d + 1):
-        for k1 in range(-d + k1_start, d + 1 - k1_end, 2):
-            i1 = offset + k1
-            if k1 == -d or (k1 != d and v1[i1 - 1] < v1[i1 + 1]):
-                x1 = v1[i1 + 1]
-            else:
-                x1 = v1[i1 - 1] + 1
-            y1 = x1 - k1
-            while x1 < n and y1 < m and a[x1] == b[y1]:
-                x1 += 1
-                y1 += 1
-            v1[i1] = x1
-            if x1 > n:
-                k1_end += 2
-            elif y1 > m:
-                k1_start += 2
-            elif odd:
-                i2 = offset + delta - k1
-                if 0 <= i2 < length and v2[i2] != -1 and x1 >= n - v2[i2]:
-                    return x1, y1
-        for k2 in range(-d + k2_start, d + 1 - k2_end, 2):
-            i2 = offset + k2
-            if k2 == -d or (k2 != d and v2[i2 - 1] < v2[i2 + 1]):
-                x2 = v2[i2 + 1]
-            else:
-                x2 = v2[i2 - 1] + 1
-            y2 = x2 - k2
-            while x2 < n and y2 < m and a[n - x2 - 1] == b[m - y2 - 1]:
-                x2 += 1
-                y2 += 1
-            v2[i2] = x2
-            if x2 > n:
-                k2_end += 2
-            elif y2 > m:
-                k2_start += 2
-            elif not odd:
-                i1 = offset + delta - k2
-                if 0 <= i1 < length and v1[i1] != -1:
-                    x1 = v1[i1]
-                    y1 = offset + x1 - i1
-                    if x1 >= n - x2:
-                        return x1, y1
-    return None
+def _reached(a: Sequence[int], b: Sequence[int]) -> Iterator[dict[int, int]]:
+    """How far into ``a`` one gets with 0, 1, 2, ... edits, for each diagonal.
+
+    Having read x lines of ``a`` and y lines of ``b`` is a point on diagonal x - y. Equal lines are
+    read on both sides for free; an edit reads a line on one side. The same dict is yielded each
+    time, with the diagonals updated that one more edit leads to.
+    """
+    furthest: dict[int, int] = {}
+    edits = 0
+    while True:
+        # Diagonals beyond -len(b) and len(a) hold no points.
+        lowest = -edits + 2 * max(0, -((len(b) - edits) // 2))
+        highest = edits - 2 * max(0, -((len(a) - edits) // 2))
+        for diagonal in range(lowest, highest + 1, 2):
+            starts = [0] if edits == 0 else []
+            if furthest.get(diagonal - 1, len(a)) < len(a):
+                starts.append(furthest[diagonal - 1] + 1)
+            if diagonal + 1 in furthest and furthest[diagonal + 1] - diagonal <= len(b):
+                starts.append(furthest[diagonal + 1])
+            if not starts:
+                continue
+            x = max(starts)
+            while x < len(a) and x - diagonal < len(b) and a[x] == b[x - diagonal]:
+                x += 1
+            furthest[diagonal] = x
+        yield furthest
+        edits += 1
+
+
+def _meeting_point(a: Sequence[int], b: Sequence[int]) -> tuple[int, int]:
+    """A point (x, y) halfway along a shortest edit script from ``a`` to ``b``.
+
+    One search starts from the beginning and one from the end, and each takes one edit in turn. Where
+    they first meet or pass each other on a diagonal, their edits together are a shortest script.
+    """
+    searches = _reached(a, b), _reached(a[::-1], b[::-1])
+    found: list[dict[int, int]] = [{}, {}]
+    for side in cycle((0, 1)):
+        found[side] = next(searches[side])
+        for diagonal, x in found[0].items():
+            from_end = found[1].get(len(a) - len(b) - diagonal)
+            if from_end is not None and x + from_end >= len(a):
+                return x, x - diagonal
 
 
 def changed_regions(a: Sequence, b: Sequence) -> list[tuple[int, int, int, int]]:
@@ -101,11 +89,10 @@ def changed_regions(a: Sequence, b: Sequence) -> list[tuple[int, int, int, int]]
             if a0 < a1 or b0 < b1:
                 regions.append((a0, a1, b0, b1))
             continue
-        split = _middle_split(ia[a0:a1], ib[b0:b1])
-        if split is None:
+        if set(ia[a0:a1]).isdisjoint(ib[b0:b1]):
             regions.append((a0, a1, b0, b1))
             continue
-        x, y = split
+        x, y = _meeting_point(ia[a0:a1], ib[b0:b1])
         # Last in, first out: the left half is solved first, so regions come out in order.
         stack.append((a0 + x, a1, b0 + y, b1))
         stack.append((a0, a0 + x, b0, b0 + y))

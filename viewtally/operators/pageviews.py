@@ -248,16 +248,16 @@ def distinct_articles_per_project(views: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_articles(views: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct articles per hour and project.
+def approx_distinct_articles(views: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct articles per hour and project.
 
-    ``rsd`` is the sketch's relative standard deviation; 0.01 keeps every estimate well inside
-    5% of the exact count. Sketches are merged, so row order and repeats do not matter.
+    With 2**14 buckets the sketch's standard error is below 1%, and small groups are counted
+    all but exactly. Sketches are merged, so row order and repeats do not matter.
     """
     return (
         valid_views(dated(views))
         .groupBy("hour", "project")
-        .agg(F.approx_count_distinct("article", rsd).cast("double").alias("articles_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("article", log2_buckets)).cast("double").alias("articles_estimate"))
     )
 
 

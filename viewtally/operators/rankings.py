@@ -43,7 +43,7 @@ def trending_articles(by_article: DataFrame, hours: int = TREND_HOURS) -> DataFr
     """z-score of each article hour against the article's previous ``hours`` hours.
 
     Hours without a row count as zero, so the baseline is the sum and the sum of squares of
-    the rows inside ``rangeBetween(-hours, -1)`` divided by ``hours``. Both are integers, so
+    the rows inside ``rangeBetween(-hours, -1)`` divided by ``hours``. Both are whole numbers, so
     the variance ``(hours·Σv² − (Σv)²) / hours²`` is exact before the square root. Only hours
     with a full baseline inside the counted span are scored.
 
@@ -57,7 +57,7 @@ def trending_articles(by_article: DataFrame, hours: int = TREND_HOURS) -> DataFr
     by_article = spark.read.parquet(stored)
     first_hour = by_article.select(F.min("hour")).scalar()
     baseline = Window.partitionBy("article").orderBy("hour").rangeBetween(-hours, -1)
-    v = F.col("views").cast("long")
+    v = F.col("views").cast("decimal(19,0)")  # squares of large counts overflow a long
     scored = by_article.select(
         "hour",
         "article",
@@ -71,7 +71,7 @@ def trending_articles(by_article: DataFrame, hours: int = TREND_HOURS) -> DataFr
             *[F.lit(None).cast("double").alias(c) for c in ("mean_prev", "sd_prev", "z")],
         ).limit(0)
     spread = F.col("s2") * hours - F.col("s1") * F.col("s1")
-    mean = F.col("s1") / F.lit(float(hours))
+    mean = F.col("s1").cast("double") / F.lit(float(hours))
     sd = F.sqrt(spread.cast("double")) / F.lit(float(hours))
     return (
         scored.filter((F.col("hour") >= F.lit(first_hour + hours)) & (F.col("views") > 0) & (spread > 0))

@@ -48,7 +48,8 @@ def page_filter(revisions: DataFrame, page_ids: Sequence[int] = DEFAULT_PAGES) -
 
 def revision_order(revisions: DataFrame, partitions: int | None = None) -> DataFrame:
     """``page_id, position, revision_id, timestamp``: 1-based place of each row in its page."""
-    return with_previous(revisions, partitions).select("page_id", "position", "revision_id", "timestamp")
+    needed = revisions.select("page_id", "revision_id", "timestamp", "text")
+    return with_previous(needed, partitions).select("page_id", "position", "revision_id", "timestamp")
 
 
 def sorted_pieces(
@@ -60,13 +61,17 @@ def sorted_pieces(
     The sorted rows are written once as a table in a new folder below the checkpoint folder,
     so every later step sees the same cut even if an executor is lost and work is redone.
     ``tie`` adds sort keys after the page order.
+
+    Spark samples the keys of a range partitioning on the driver, so texts are no part of them.
+    Rows that only the text or ``tie`` tells apart share a partition, which sorts them.
     """
     spark = revisions.sparkSession
     order = [F.col("page_id").asc(), *page_order(), *tie]
+    bounds = ["page_id", "timestamp", "revision_id"]
     ranged = (
-        revisions.repartitionByRange(partitions, *order)
+        revisions.repartitionByRange(partitions, *bounds)
         if partitions
-        else revisions.repartitionByRange(*order)
+        else revisions.repartitionByRange(*bounds)
     )
     numbered = (
         ranged.sortWithinPartitions(*order)

@@ -9,7 +9,6 @@ recorded under a run id so that running it twice adds nothing.
 from __future__ import annotations
 
 import datetime as dt
-import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -24,9 +23,10 @@ from viewtally.session import run_folder
 from viewtally.sources.avro import read_avro, write_avro
 from viewtally.sources.tables import read_table
 from viewtally.sources.tsv import read_lines, write_tsv
-from viewtally.sources.weblogs import DIRECTORY_COLUMNS, hourly_range, web_requests
+from viewtally.sources.weblogs import DIRECTORY_COLUMNS, TEXT_SOURCE, existing_paths, hourly_range, web_requests
 
 KEY_COLUMNS = ["hour", "article", "project", "language"]
+_COUNTS = "article string, project string, language string, views long"
 
 
 def count_page_views(
@@ -117,39 +117,39 @@ def tsv_sink(spark: SparkSession, tables_dir: str, out_directory: str | None = N
     return read_lines(spark, out)
 
 
-# Record of one merged run: which run, in which order, and the table version it produced.
-_RUN_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.StringType()),
-        T.StructField("sequence", T.LongType()),
-        T.StructField("version", T.StringType()),
-    ]
-)
+# Record of one merged run: which run, in which order, and the hours that it rewrote.
+_RUN_SCHEMA = "run_id string, sequence long, hours array<long>"
 
 
-def _runs(spark: SparkSession, table_root: str) -> list:
-    try:
-        return spark.read.schema(_RUN_SCHEMA).json(f"{table_root}/_runs/*").collect()
-    except Exception as err:  # no run recorded yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
-        raise
+def _runs(spark: SparkSession, table_root: str) -> DataFrame:
+    folder = f"{table_root.rstrip('/')}/_runs"
+    if not existing_paths(spark, [folder]):
+        return spark.createDataFrame([], _RUN_SCHEMA)
+    return spark.read.schema(_RUN_SCHEMA).json(f"{folder}/*")
 
 
 def current_counts(spark: SparkSession, table_root: str, base: DataFrame) -> DataFrame:
-    """The count table as of its last recorded run, or ``base`` before the first one."""
-    runs = _runs(spark, table_root)
-    if not runs:
-        return base
-    last = max(runs, key=lambda r: r["sequence"])
-    return _stored_version(spark, last["version"])
-
+    """The count table as of its last recorded run, one row per key.
 
-def _stored_version(spark: SparkSession, version: str) -> DataFrame:
-    """A stored version with the table's own columns: the ``hour`` folders come back first and
-    as BIGINT, not last and as the integer type Spark infers from folder names."""
-    stored = spark.read.parquet(version)
-    return stored.select(F.col("hour").cast("long").alias("hour"), *KEY_COLUMNS[1:], "views")
+    Each hour comes from the last run that touched it, or from ``base`` where none did. The list of
+    hours is broadcast: it has one row per hour ever merged.
+    """
+    untouched = base.select(*KEY_COLUMNS, "views")
+    runs = _runs(spark, table_root)
+    merged = None
+    if not runs.isEmpty():
+        latest = runs.select(F.explode("hours").alias("hour"), "sequence").groupBy("hour").agg(
+            F.max("sequence").alias("sequence")
+        )
+        untouched = untouched.join(F.broadcast(latest), "hour", "left_anti")
+        merged = (
+            spark.read.schema(f"{_COUNTS}, sequence long, hour long")
+            .parquet(f"{table_root.rstrip('/')}/merged")
+            .join(F.broadcast(latest), ["sequence", "hour"])
+            .select(*KEY_COLUMNS, "views")
+        )
+    summed = untouched.groupBy(*KEY_COLUMNS).agg(F.sum("views").cast("long").alias("views"))
+    return summed.unionByName(merged) if merged else summed
 
 
 def merge_counts(existing: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -171,38 +171,43 @@ def upsert_counts(
 ) -> DataFrame:
     """Merge ``fresh`` counts into the table kept under ``table_root`` once per ``run_id``.
 
-    The merged table is written as a new version, partitioned by hour, and only then is the run
-    recorded; the latest recorded version is the table. A run already recorded returns the
-    table unchanged, and a run stopped before its record rewrites its own version folder, so a
-    rerun or a restart never adds a run twice. Writers of one table must take turns.
+    Only the hours that ``fresh`` counts are merged and written, as a new folder of hours. Then the
+    run is recorded, which makes that folder part of the table. A run already recorded changes
+    nothing, and a run stopped before its record rewrites its own folder, so a rerun or a restart
+    never adds a run twice. Writers of one table must take turns. Returns the merged table.
     """
     root = table_root.rstrip("/")
     runs = _runs(spark, root)
-    for r in runs:
-        if r["run_id"] == run_id:
-            return current_counts(spark, root, base)
-    existing = current_counts(spark, root, base)
-    sequence = 1 + max((r["sequence"] for r in runs), default=0)
-    version = f"{root}/version={sequence}"
-    merge_counts(existing, fresh).write.mode("overwrite").partitionBy("hour").parquet(version)
-    record = {"run_id": run_id, "sequence": sequence, "version": version}
-    spark.createDataFrame([record], _RUN_SCHEMA).coalesce(1).write.mode("overwrite").json(
-        f"{root}/_runs/{sequence}"
-    )
-    return _stored_version(spark, version)
+    if runs.where(F.col("run_id") == run_id).isEmpty():
+        counted = run_folder(spark, "fresh_counts")
+        fresh.select(*KEY_COLUMNS, "views").write.parquet(counted)
+        fresh = spark.read.parquet(counted)
+        hours = fresh.select("hour").distinct()
+        existing = current_counts(spark, root, base).join(F.broadcast(hours), "hour", "left_semi")
+        sequence = 1 + (runs.agg(F.max("sequence")).first()[0] or 0)
+        merge_counts(existing, fresh).write.mode("overwrite").partitionBy("hour").parquet(
+            f"{root}/merged/sequence={sequence}"
+        )
+        record = hours.agg(F.sort_array(F.collect_list("hour")).alias("hours")).select(
+            F.lit(run_id).alias("run_id"), F.lit(sequence).cast("long").alias("sequence"), "hours"
+        )
+        record.coalesce(1).write.mode("overwrite").json(f"{root}/_runs/{sequence}")
+    return current_counts(spark, root, base)
 
 
 def page_view_upsert(spark: SparkSession, tables_dir: str, table_root: str | None = None,
-                     run_id: str = "webrequest_text:all-hours") -> DataFrame:
-    """Merge this run's finest-grain counts of the whole raw log into ``hourly_views``.
+                     start=None, end=None, source: str = TEXT_SOURCE) -> DataFrame:
+    """Merge the finest-grain counts of a range of log hours into ``hourly_views``.
 
-    The given table is the starting version; merged versions are kept under ``table_root``.
+    The given table is where the counting starts; merged hours are kept under ``table_root``, and
+    ``current_counts`` reads both as one table. The source and the range name the run, so each range
+    counts once. Ranges of different runs must not overlap.
     """
     root = table_root or run_folder(spark, "hourly_views")
     base = read_table(spark, tables_dir, "hourly_views")
     raw = read_table(spark, tables_dir, "webrequest_raw")
-    fresh = pv.views_by_all(pv.page_views(web_requests(hourly_range(raw))))
-    return upsert_counts(spark, root, base, fresh, run_id)
+    fresh = pv.views_by_all(pv.page_views(web_requests(hourly_range(raw, start, end, source))))
+    return upsert_counts(spark, root, base, fresh, f"{source}:{start or 'first'}:{end or 'last'}")
 
 
 def revision_diffs_job(spark: SparkSession, in_path: str, out_path: str,
@@ -213,8 +218,3 @@ def revision_diffs_job(spark: SparkSession, in_path: str, out_path: str,
     if page_ids is not None:
         revisions = rv.page_filter(revisions, page_ids)
     write_avro(rv.revision_diffs(revisions), out_path)
-
-
-def run_record(run_id: str, **params) -> str:
-    """A run id built from job parameters, stable across restarts."""
-    return run_id + ":" + json.dumps(params, sort_keys=True, default=str)

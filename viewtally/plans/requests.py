@@ -19,6 +19,7 @@ from viewtally.functions.requests import (
 )
 from viewtally.operators import pageviews as pv
 from viewtally.operators import rankings
+from viewtally.plans.jobs import current_counts
 from viewtally.sources.tables import read_table
 from viewtally.sources.weblogs import (
     hourly_range,
@@ -198,6 +199,10 @@ def trailing_day_page_views(spark, tables_dir, now=DEFAULT_NOW):
     return pv.union_datasets(pv.dataset_counts(pv.finest_counts(views)))
 
 
-def hourly_views_rollup(spark, tables_dir):
-    """Daily and monthly views from the stored ``hourly_views`` table alone."""
-    return pv.stored_count_rollup(read_table(spark, tables_dir, "hourly_views"))
+def hourly_views_rollup(spark, tables_dir, table_root=None):
+    """Daily and monthly views from the stored ``hourly_views`` table alone.
+
+    ``table_root`` names the folder into which ``jobs.page_view_upsert`` merges; its runs then count.
+    """
+    stored = read_table(spark, tables_dir, "hourly_views")
+    return pv.stored_count_rollup(current_counts(spark, table_root, stored) if table_root else stored)

@@ -25,14 +25,15 @@ REQUEST_FIELDS = [
     "x_analytics",
 ]
 
-CORRUPT_FIELD = "_corrupt_record"
+END_FIELD = "end_of_value"
+END_OF_VALUE = "the value ends here"
 
 REQUEST_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in REQUEST_FIELDS])
 
-# The decoder's schema carries one extra column that Spark fills with the raw text of a value it
-# cannot parse, so bad records are detected without a second parse.
+# The decoder's schema has one more field. It marks the element that is put behind each value, by
+# which a value that is not exactly one JSON object is told without a second parse.
 REQUEST_DECODE_SCHEMA = T.StructType(
-    REQUEST_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType(), True)]
+    REQUEST_SCHEMA.fields + [T.StructField(END_FIELD, T.StringType(), True)]
 )
 
 RAW_LOG_SCHEMA = T.StructType(

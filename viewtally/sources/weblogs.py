@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from viewtally.functions.requests import (
     AUTO_LOGIN_PREFIX,
@@ -19,7 +20,7 @@ from viewtally.functions.requests import (
     hour_bucket,
     is_internal_address,
 )
-from viewtally.schemas import CORRUPT_FIELD, RAW_LOG_SCHEMA, REQUEST_DECODE_SCHEMA, REQUEST_FIELDS
+from viewtally.schemas import END_FIELD, END_OF_VALUE, RAW_LOG_SCHEMA, REQUEST_DECODE_SCHEMA, REQUEST_FIELDS
 
 TEXT_SOURCE = "webrequest_text"
 SOURCES = ("webrequest_text", "webrequest_mobile", "webrequest_upload", "webrequest_bits")
@@ -36,11 +37,6 @@ QUARANTINE_REASONS = (
 )
 
 
-def read_raw_log(spark: SparkSession, path: str) -> DataFrame:
-    """The raw log table: ``key, value, webrequest_source, year, month, day, hour``."""
-    return spark.read.parquet(path)
-
-
 def _utc(moment: dt.datetime | str) -> dt.datetime:
     if isinstance(moment, str):
         moment = dt.datetime.fromisoformat(moment.replace("Z", "+00:00"))
@@ -170,15 +166,21 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     A filter cannot move below the generator that makes the column it reads, so each record
     is decoded exactly once however many filters follow.
     """
+    # The decoder ignores what follows the first JSON value. So the value is decoded as the first
+    # element of an array that an element of our own closes: text behind the object, or a second
+    # object, breaks the array or moves that element.
+    end = f'{{"{END_FIELD}":"{END_OF_VALUE}"}}'
     parsed = F.from_json(
-        F.col("value"),
-        REQUEST_DECODE_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
+        F.concat(F.lit("["), F.col("value"), F.lit(f",{end}]")),
+        T.ArrayType(REQUEST_DECODE_SCHEMA),
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    decoded = F.array(F.struct(parsed.alias("request")))
-    return raw.select("*", F.inline_outer(decoded)).withColumn(
-        "bad_json",
-        F.col("request").isNull() | F.col(f"request.{CORRUPT_FIELD}").isNotNull(),
+    decoded = raw.select("*", F.inline_outer(F.array(F.struct(parsed.alias("_elements")))))
+    closed = F.get("_elements", F.lit(1))[END_FIELD] == END_OF_VALUE
+    one_object = (F.size("_elements") == 2) & closed & F.get("_elements", F.lit(0)).isNotNull()
+    good = F.coalesce(one_object, F.lit(False))
+    return decoded.select(
+        *raw.columns, F.when(good, F.get("_elements", F.lit(0))).alias("request"), (~good).alias("bad_json")
     )
 
 

@@ -102,13 +102,3 @@ def quarantined(spark: SparkSession, out_root: str) -> DataFrame:
         "reason",
         "batch",
     )
-
-
-def compact(spark: SparkSession, out_root: str, compacted: str,
-            keys: list[str], value: str) -> DataFrame:
-    """Fold the batch folders of ``out_root`` into one summed folder at ``compacted``."""
-    summed = spark.read.parquet(out_root).groupBy(*keys).agg(
-        F.sum(value).cast("long").alias(value)
-    )
-    summed.write.mode("overwrite").parquet(compacted)
-    return spark.read.parquet(compacted)

@@ -43,13 +43,14 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def _diff_batch(root: str, columns: list[str]):
     def run(rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
-        # Arrival ids: the batch id in the high bits, a per-batch row id below. A replayed
-        # batch reads the same files in the same order and gets the same ids.
+        # Arrival ids: the batch, then the row within it. A replayed batch reads the same files
+        # in the same order and gets the same ids.
         arrived = rows.select(
             *columns,
-            (F.lit(batch_id).cast("long") * F.lit(1 << 33) + F.monotonically_increasing_id()).alias(
-                "arrival"
-            ),
+            F.struct(
+                F.lit(batch_id).cast("long").alias("in_batch"),
+                F.monotonically_increasing_id().alias("row"),
+            ).alias("arrival"),
         )
         arrived.write.mode("overwrite").parquet(_folder(root, "history", batch_id))
         batch = spark.read.parquet(_folder(root, "history", batch_id)).drop("batch")

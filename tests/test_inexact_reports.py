@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 from tests.compare import duck_rows
+from viewtally.operators import pageviews, rankings
 from viewtally.operators import revisions as rv
 from viewtally.plans import requests, revisions
 from viewtally.plans.requests_sql import DECODED_VIEWS
@@ -165,3 +166,25 @@ def test_patches_render_their_blocks(spark, tables):
         assert r.patch == "\n\n\nDelta:\n".join(parts), key
         checked += 1
     assert checked > 0
+
+
+def test_estimates_of_small_groups_are_close(spark):
+    # Made-up page views: 200 projects with 5 to 60 articles each.
+    views = spark.range(200).selectExpr("concat('p', id) AS project", "5 + id % 56 AS n").selectExpr(
+        "project", "n", "explode(sequence(1L, n)) AS i"
+    ).selectExpr("'2026-06-02T10:00:00' AS dt", "project", "n", "concat('/wiki/', project, '_', i) AS article")
+    exact = {r.project: r.n for r in views.select("project", "n").distinct().collect()}
+    for row in pageviews.approx_distinct_articles(views).collect():
+        assert abs(row.articles_estimate - exact[row.project]) <= 0.05 * exact[row.project]
+
+
+def test_trends_of_very_large_counts(spark):
+    # Made-up counts of about 10**9 views an hour, whose squares add up beyond a long.
+    rows = [(hour, "/wiki/A", 10**9 + 10**8 * (hour % 3)) for hour in range(30)]
+    scores = rankings.trending_articles(spark.createDataFrame(rows, "hour long, article string, views long")).collect()
+    assert len(scores) == 6
+    for row in scores:
+        before = [v for h, _, v in rows if row.hour - 24 <= h < row.hour]
+        mean = sum(before) / 24
+        spread = (sum((v - mean) ** 2 for v in before) / 24) ** 0.5
+        assert abs(row.z - (row.views - mean) / spread) < 1e-6

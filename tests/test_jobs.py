@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from tests.compare import spark_rows
@@ -49,6 +51,25 @@ def test_two_days_merged_in_turn_both_count_once(spark, small_tables, scratch):
     assert rollup.agg({"views": "sum"}).first()[0] == 2 * total  # once by day, once by month
 
 
+def test_from_hourly_folders_to_datasets(spark, scratch):
+    # Made-up requests; one is filed an hour late, and the last folder lies outside the range.
+    def request(minute, hour=10):
+        return json.dumps({
+            "dt": f"2026-06-02T{hour}:{minute}:00", "uri_path": "/wiki/A", "uri_host": "en.wikipedia.org", "ip": "192.0.2.1",
+        })
+
+    big = 1 << 40  # small keys would be written as 32-bit numbers
+    for hour, values in {10: [request(10), request(20)], 11: [request(59), request(30, 11)], 13: [request(40, 13)]}.items():
+        rows = spark.sparkContext.parallelize([(big + i, v) for i, v in enumerate(values)], 1)
+        rows.saveAsSequenceFile(f"{scratch}/logs/webrequest_text/hourly/2026/06/02/{hour}")
+    for _ in range(2):  # importing again changes nothing
+        raw = jobs.import_hourly_folders(spark, f"{scratch}/logs", f"{scratch}/raw", "2026-06-02T10:00", "2026-06-02T12:00")
+    written = jobs.read_datasets(spark, jobs.page_view_job(spark, raw, f"{scratch}/out"))
+    ten = 494_554  # hours from 1970-01-01 to 2026-06-02 10:00 UTC
+    by_project = written.where("dataset = 'by_project'").select("hour", "project", "views")
+    assert sorted(map(tuple, by_project.collect())) == [(ten, "wikipedia", 3), (ten + 1, "wikipedia", 1)]
+
+
 def test_page_view_job_rerun_leaves_the_same_output(spark, small_tables, scratch):
     raw = read_table(spark, small_tables, "webrequest_raw")
     out = f"{scratch}/pageviews"

@@ -3,6 +3,8 @@ the Parquet scan, and the counts obey their conservation laws."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from viewtally.operators import pageviews as pv
@@ -70,3 +72,18 @@ def test_counts_are_conserved(spark, tables, scratch):
     views = requests.page_views(spark, tables)
     dated = pv.dated(views).count()
     assert valid.pop() + totals["by_weird_utf8"] == dated
+
+
+def test_records_of_a_hot_site_are_spread_over_the_join(spark, small_tables):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for report in (sites.site_total_join, sites.device_fanout):
+            joined = plan_text(report(spark, small_tables))
+            assert re.search(r"hashpartitioning\(site#\d+, _part#", joined)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_trailing_day_reads_the_log_once(spark, small_tables):
+    plan = plan_text(requests.trailing_day_page_views(spark, small_tables))
+    assert plan.count("from_json(") == 1

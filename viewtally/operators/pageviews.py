@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.requests import (
@@ -124,6 +124,28 @@ def dataset_counts(finest: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def stacked_datasets(finest: DataFrame) -> DataFrame:
+    """The five count datasets as ``dataset, hour, article, project, language, views``.
+
+    Each finest-grain count is repeated for the datasets it belongs to, and one aggregate sums them
+    all, so the log behind the counts is read once.
+    """
+
+    def entries(names: Sequence[str]) -> Column:
+        return F.array(*[
+            F.struct(
+                F.lit(name).alias("dataset"),
+                *[(F.col(k) if k in DATASETS[name] else F.lit(None).cast("string")).alias(k) for k in FINEST_KEYS],
+            )
+            for name in names
+        ])
+
+    valid = [name for name in DATASETS if name != "by_weird_utf8"]
+    belongs_to = F.when(is_percent(), entries(["by_weird_utf8"])).otherwise(entries(valid))
+    repeated = finest.select("views", F.explode(belongs_to).alias("entry")).select("views", "entry.*")
+    return sum_views(repeated, ["dataset", *FINEST_KEYS])
+
+
 def union_datasets(datasets: dict[str, DataFrame]) -> DataFrame:
     """Stack the datasets as ``dataset, hour, article, project, language, views``."""
     out = None
@@ -242,7 +264,7 @@ def stored_count_rollup(counts: DataFrame) -> DataFrame:
 
 def distinct_articles_per_project(views: DataFrame) -> DataFrame:
     """Exact distinct articles and total valid views per hour and project."""
-    per_article = sum_views(views_by_all(views), ["hour", "project", "article"])
+    per_article = count_views(valid_views(dated(views)), ["hour", "project", "article"])
     return per_article.groupBy("hour", "project").agg(
         F.count(F.lit(1)).alias("articles"), F.sum("views").alias("views")
     )

@@ -170,6 +170,12 @@ def line_deltas_udf(old: pd.Series, new: pd.Series) -> pd.Series:
     return pd.Series([linediff.line_deltas(a, b) for a, b in zip(old, new)])
 
 
+@F.pandas_udf(T.StructType([T.StructField("deleted", T.IntegerType()), T.StructField("inserted", T.IntegerType())]))
+def edit_size_udf(old: pd.Series, new: pd.Series) -> pd.DataFrame:
+    """Arrow-batched count of the lines that a minimal diff deletes and inserts."""
+    return pd.DataFrame([linediff.edit_size(a, b) for a, b in zip(old, new)], columns=["deleted", "inserted"])
+
+
 def diff_pairs(paired: DataFrame) -> DataFrame:
     """Add ``lines``, ``prev_lines`` and ``deltas`` to rows carrying ``text`` and ``prev_text``."""
     return (
@@ -231,10 +237,9 @@ def revision_diffs_with_seed(revisions: DataFrame) -> DataFrame:
 
 def edit_sizes(revisions: DataFrame) -> DataFrame:
     """Per row: line counts before and after, and the lines a minimal diff deletes and inserts."""
-    sized = with_deltas(revisions)
-    deleted = F.aggregate("deltas", F.lit(0), lambda acc, d: acc + F.size(d["original_lines"]))
-    inserted = F.aggregate("deltas", F.lit(0), lambda acc, d: acc + F.size(d["revised_lines"]))
-    return sized.select(
+    paired = with_previous(revisions.select("page_id", "revision_id", "timestamp", "contributor_name", "text"))
+    lines = paired.withColumn("lines", revision_lines("text")).withColumn("prev_lines", revision_lines("prev_text"))
+    return lines.withColumn("edit", edit_size_udf("prev_lines", "lines")).select(
         "page_id",
         "revision_id",
         "timestamp",
@@ -242,8 +247,8 @@ def edit_sizes(revisions: DataFrame) -> DataFrame:
         "position",
         F.size("prev_lines").cast("int").alias("lines_before"),
         F.size("lines").cast("int").alias("lines_after"),
-        deleted.cast("int").alias("lines_deleted"),
-        inserted.cast("int").alias("lines_inserted"),
+        F.col("edit.deleted").alias("lines_deleted"),
+        F.col("edit.inserted").alias("lines_inserted"),
     )
 
 

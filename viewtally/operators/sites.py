@@ -3,8 +3,7 @@
 A site is the whole first ``sitename=...&`` match in a raw record and a user agent the whole
 first ``"user_agent":...",`` match, so no JSON is decoded and every record counts, broken ones
 included. Every count below is an aggregate with a map-side partial step, so the one hot site
-that most records share is combined inside each task before anything is shuffled; raw rows are
-never shuffled by site or by device.
+that most records share is combined inside each task before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -16,6 +15,8 @@ from viewtally.functions.requests import DEVICE_FAMILIES, site_extract, user_age
 
 # List size of the per-device site lists.
 TOP_K = 100
+# Parts into which the records of one site are spread for a join.
+SPREAD = 64
 
 
 def site_observations(raw: DataFrame) -> DataFrame:
@@ -44,13 +45,15 @@ def site_totals(observations: DataFrame) -> DataFrame:
 def site_total_join(observations: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """``key, site, ua, total``: every record beside its site's total (inner, many to one).
 
-    Each record finds its site because the totals come from the same records. The totals hold
-    one row per distinct site, a set that does not grow with the record count, so adaptive
-    execution can broadcast it once it has measured it; nothing is broadcast on a guess.
+    Each record finds its site because the totals come from the same records. Adaptive execution
+    broadcasts the totals where it has measured them to be small. Where they are not, records meet
+    them by site and a number drawn from the record, so a hot site is spread over ``SPREAD`` keys.
     """
     if totals is None:
         totals = site_totals(observations)
-    return observations.join(totals, "site", "inner").select("key", "site", "ua", "total")
+    numbered = observations.withColumn("_part", F.pmod(F.xxhash64("key", "ua"), F.lit(SPREAD)))
+    repeated = totals.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    return numbered.join(repeated, ["site", "_part"]).select("key", "site", "ua", "total")
 
 
 def device_fanout(joined: DataFrame) -> DataFrame:
@@ -82,18 +85,12 @@ def site_device_counts(observations: DataFrame) -> DataFrame:
     )
 
 
-def device_top_k(fanout: DataFrame, k: int = TOP_K) -> DataFrame:
+def _expand_smallest(counts: DataFrame, k: int) -> DataFrame:
     """``device, position, site, total``: the k smallest entries per device, duplicates kept.
 
-    Each fan-out row is one entry, so a site recurs once per matching request. Ties go by site.
-    Entries are counted per ``(device, site)`` first; only the k best sites per device can
-    contribute, each at most k times, so the list is rebuilt from at most k·k rows per device.
+    Only the k best sites per device can contribute, each at most k times, so the list is rebuilt
+    from at most k·k rows per device. Ties go by site.
     """
-    counts = fanout.groupBy("device", "site", "total").agg(F.count(F.lit(1)).alias("entries"))
-    return _expand_smallest(counts, k)
-
-
-def _expand_smallest(counts: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("device").orderBy("total", "site")
     best = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     repeated = best.withColumn(

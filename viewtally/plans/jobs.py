@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,16 @@ from viewtally.session import run_folder
 from viewtally.sources.avro import read_avro, write_avro
 from viewtally.sources.tables import read_table
 from viewtally.sources.tsv import read_lines, write_tsv
-from viewtally.sources.weblogs import DIRECTORY_COLUMNS, TEXT_SOURCE, existing_paths, hourly_range, web_requests
+from viewtally.sources.weblogs import (
+    DIRECTORY_COLUMNS,
+    TEXT_SOURCE,
+    existing_paths,
+    hourly_directories,
+    hourly_range,
+    hours_in_range,
+    read_sequence_files,
+    web_requests,
+)
 
 KEY_COLUMNS = ["hour", "article", "project", "language"]
 _COUNTS = "article string, project string, language string, views long"
@@ -100,6 +109,25 @@ def read_datasets(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     return pv.union_datasets(parts)
 
 
+def import_hourly_folders(spark: SparkSession, root: str, table: str, start, end, source: str = TEXT_SOURCE) -> DataFrame:
+    """Convert the SequenceFile folders of a range of hours into the raw log table at ``table``.
+
+    The folders are ``<root>/<source>/hourly/yyyy/MM/dd/HH``; those that do not exist are left out.
+    The table is Parquet, partitioned by source and hour, and an hour imported again replaces
+    itself. Returns the table, as ``page_view_job`` and the reports read it.
+    """
+    hours = []
+    for hour, folder in zip(hours_in_range(start, end), hourly_directories(root, source, start, end), strict=True):
+        rows = read_sequence_files(spark, folder, missing="skip")
+        filed = {"webrequest_source": source, **{c: getattr(hour, c) for c in DIRECTORY_COLUMNS}}
+        hours.append(rows.withColumns({name: F.lit(value) for name, value in filed.items()}))
+    imported = reduce(DataFrame.unionByName, hours)
+    imported.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "webrequest_source", *DIRECTORY_COLUMNS
+    ).parquet(table)
+    return spark.read.parquet(table)
+
+
 def page_view_report(spark: SparkSession, tables_dir: str, out_directory: str | None = None,
                      start=None, end=None) -> DataFrame:
     """Run the page-view job over the tables folder and return what it wrote."""

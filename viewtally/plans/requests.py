@@ -191,12 +191,11 @@ def approx_top_articles(spark, tables_dir):
 def trailing_day_page_views(spark, tables_dir, now=DEFAULT_NOW):
     """The five count datasets over the trailing day before ``now``; nothing is written.
 
-    The five roll-ups share one finest-grain aggregate, whose shuffle Spark reuses, so the
-    input is read and shuffled once.
+    The log is read once: one aggregate sums all five from the finest-grain counts.
     """
     rows = trailing_rows(raw_log(spark, tables_dir), now)
     views = pv.page_views(web_requests(rows))
-    return pv.union_datasets(pv.dataset_counts(pv.finest_counts(views)))
+    return pv.stacked_datasets(pv.finest_counts(views))
 
 
 def hourly_views_rollup(spark, tables_dir, table_root=None):

@@ -11,7 +11,7 @@ import re
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from viewtally.llm.private import find_private, mask_private, pattern_spans, tagged_spans, train_tagger
+from viewtally.llm.private import find_private, loosened, mask_private, pattern_spans, plausible, tagged_spans, train_tagger
 from viewtally.llm.tagger import Tagger
 
 PLAIN = [
@@ -62,6 +62,20 @@ def test_slopes_equal_differences():
         assert np.isclose((losses[0] - losses[1]) / 0.02, slopes[name][place], rtol=0.02, atol=1e-4), name
 
 
+def test_phone_numbers_without_country_code_may_have_any_form():
+    forms = {
+        "+44 20 7946 0958": "20 7946 0958", "+1 555-123-4567": "555-123-4567", "+1-555-123-4567": "555-123-4567",
+        "+1 (555) 123-4567": "(555) 123-4567", "+33 1 99 00 12 34": "1 99 00 12 34", "+49 30 123456": "30 123456",
+        "+1 5551234567": "5551234567",
+    }
+    for whole, short in forms.items():
+        text = f"call {whole} now"
+        assert loosened(text, pattern_spans(text)) == (f"call {short} now", [(5, 3, 5 + len(short))])
+        assert plausible(f"call {short} now", (5, 3, 5 + len(short))), short
+    for other in ("2024-01-15", "15.01.2024", "1914-1918", "123 456", "3.14159"):
+        assert not plausible(f"call {other} now", (5, 3, 5 + len(other))), other
+
+
 def sample(draw, form):
     words = " ".join(draw.choice("the of rain in Spain falls".split()) for _ in range(draw.randint(3, 30)))
     digits = [str(draw.randint(0, 9)) for _ in range(10)]

@@ -33,6 +33,10 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+COUNTRY_CODE = re.compile(r"\+[0-9]{1,3}[ .-]+")
+LOCAL_PHONE = re.compile(r"\(?[0-9][ ().0-9-]+[0-9]")
+YEAR = "(?:1[0-9]|20)[0-9][0-9]"
+DATE = re.compile(rf"{YEAR}([./-])[0-9]{{1,2}}\1[0-9]{{1,2}}|[0-9]{{1,2}}([./-])[0-9]{{1,2}}\2{YEAR}|{YEAR} ?- ?{YEAR}")
 
 Span = tuple[int, int, int]  # start, place in KINDS, end
 
@@ -57,6 +61,15 @@ def fits(kind: int, found: str) -> bool:
     return 14 <= len(digits) <= 19 and luhn(digits) if kind == 2 else 10 <= len(digits) <= 15
 
 
+def local_phone(found: str) -> bool:
+    """Whether a stretch of text can be a phone number without country code.
+
+    Brackets and separators are free, down to none. Seven digits are left of the shortest number
+    with a country code of three. Dates and spans of years are no phone numbers.
+    """
+    return LOCAL_PHONE.fullmatch(found) is not None and 7 <= len(digits_of(found)) <= 14 and not DATE.fullmatch(found)
+
+
 def emails(text: str) -> Iterator[Span]:
     free = 0
     for match in AT_DOMAIN.finditer(text):
@@ -105,8 +118,8 @@ def loosened(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
         found = text[start:end]
         if kind == 0:
             found = found.replace("@", " @ ")
-        elif kind == 3 and " " in found:
-            found = found.split(" ", 1)[1]
+        elif kind == 3 and local_phone(short := COUNTRY_CODE.sub("", found, count=1)):
+            found = short
         size += start - at
         moved.append((size, kind, size + len(found)))
         size += len(found)
@@ -182,7 +195,7 @@ def plausible(text: str, span: Span) -> bool:
     if kind == 0:
         return re.fullmatch(r"[\w.%+-]+ ?@ ?[\w-]+(\.[\w-]+)+", found) is not None
     if kind == 3:
-        return re.fullmatch(r"\(?[0-9][ ().0-9-]+[0-9]", found) is not None and 10 <= len(digits_of(found)) <= 15 and "(" in found
+        return local_phone(found)
     return re.fullmatch(r"[0-9][ .0-9-]+[0-9]", found) is not None and fits(kind, found) and (kind == 2 or found.count(".") == 3)
 
 

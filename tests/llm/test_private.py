@@ -11,7 +11,7 @@ import re
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from viewtally.llm.private import find_private, loosened, mask_private, pattern_spans, plausible, tagged_spans, train_tagger
+from viewtally.llm.private import WINDOW, draw_windows, find_private, loosened, mask_private, pattern_spans, plausible, tagged_spans, train_tagger
 from viewtally.llm.tagger import Tagger
 
 PLAIN = [
@@ -76,6 +76,25 @@ def test_phone_numbers_without_country_code_may_have_any_form():
         assert not plausible(f"call {other} now", (5, 3, 5 + len(other))), other
 
 
+def test_drawn_windows_are_distinct_and_hold_every_kind():
+    draw = np.random.default_rng(4)
+    windows = np.zeros((9000, 2 * WINDOW), np.uint8)
+    windows[:, :WINDOW] = draw.integers(0, 90, (9000, WINDOW))
+    windows[:3, WINDOW], windows[3:900, WINDOW + 5] = 1, 7
+    windows[5000:] = windows[[1, 4, 2000, 2001] * 1000]
+    drawn = draw_windows(windows)
+    assert len(np.unique(drawn, axis=0)) == len(drawn)
+    assert [(drawn[:, WINDOW:] == label).any(axis=1).sum() for label in (1, 7)] == [3, 200] and len(drawn) == 603
+    parts = [draw_windows(part) for part in np.array_split(draw.permutation(windows), 7)]
+    assert (draw_windows(np.concatenate(parts)) == drawn).all()
+    assert draw_windows(windows[:0]).shape == (0, 2 * WINDOW)
+
+
+def test_rare_spans_are_learned_among_many_plain_numbers(spark):
+    texts = [f"In {1000 + i % 900} there were {i} of them" for i in range(6000)] + ["Write to me@host.example.com"]
+    assert train_tagger(spark.createDataFrame([(t,) for t in texts], "text string")) is not None
+
+
 def sample(draw, form):
     words = " ".join(draw.choice("the of rain in Spain falls".split()) for _ in range(draw.randint(3, 30)))
     digits = [str(draw.randint(0, 9)) for _ in range(10)]

@@ -17,14 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from viewtally.llm.tagger import PADDING, Tagger, character_codes
-from viewtally.llm.words import schema_text, slices
+from viewtally.llm.words import mix, schema_text, slices
 
 KINDS = ("email", "ip", "card", "phone")
 #: Any span has one of these characters; windows without them hold no span.
 SIGNS = r"[0-9@]"
 WINDOW, STEP = 96, 48
-#: Windows, at most, that a tagger is trained on.
-TRAINING_WINDOWS = 1_200
+#: Distinct windows, at most, that a tagger is trained on: for each kind of span, and without one.
+SPAN_WINDOWS, PLAIN_WINDOWS = 200, 400
+#: Tasks that thin out the windows of all others.
+DRAWING_TASKS = 8
 SPANS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 
 # Each pattern starts at the first character of a run, so that no run is read again from within.
@@ -128,34 +130,56 @@ def loosened(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
     return "".join([*parts, text[at:]]), moved
 
 
-def train_tagger(docs: DataFrame, most: int = TRAINING_WINDOWS) -> Tagger | None:
+def draw_windows(windows: np.ndarray) -> np.ndarray:
+    """Some distinct rows of ``windows``, each the characters of a window and then their labels.
+
+    For each kind of span, the first ``SPAN_WINDOWS`` that hold one, by a hash of the row, and the
+    first ``PLAIN_WINDOWS`` without any. Drawing from parts and then from what was drawn gives the
+    same windows as drawing from all.
+    """
+    numbers = np.ascontiguousarray(windows).view(np.uint64)
+    salts = np.arange(1, numbers.shape[1] + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    _, first = np.unique(mix(numbers ^ salts).sum(axis=1), return_index=True)
+    kinds = (windows[first, WINDOW:] + 1) // 2
+    places = [np.flatnonzero((kinds == kind).any(axis=1))[:SPAN_WINDOWS] for kind in range(1, len(KINDS) + 1)]
+    places.append(np.flatnonzero(~kinds.any(axis=1))[:PLAIN_WINDOWS])
+    return windows[first[np.unique(np.concatenate(places))]]
+
+
+def window_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 2 * WINDOW)
+
+
+def train_tagger(docs: DataFrame) -> Tagger | None:
     """A tagger from labelled windows of ``docs``; None if the texts hold no span.
 
-    Labels come from ``pattern_spans`` on the texts as they are and with their spans loosened. Of
-    the windows, ``most`` are drawn by a hash of their characters.
+    Labels come from ``pattern_spans`` on the texts as they are and with their spans loosened.
+    ``draw_windows`` chooses the windows, so neither copies nor numbers that are no personal data
+    crowd out a kind of span.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn = np.empty((0, 2 * WINDOW), np.uint8)
         for batch in slices(batches):
-            windows, labelled = [], []
+            found = [drawn]
             for text in texts_with_signs(batch.column("text")).values():
                 spans = pattern_spans(text)
                 for own, own_spans in [(text, spans), loosened(text, spans)] if spans else [(text, spans)]:
                     starts, codes = window_codes(own)
                     labels = span_labels(len(own), own_spans)[starts[:, None] + np.arange(WINDOW)]
-                    windows += [c.astype(np.uint8).tobytes() for c in codes]
-                    labelled += [row.astype(np.uint8).tobytes() for row in labels]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(windows, pa.binary()), pa.array(labelled, pa.binary())], ["characters", "labels"]
-            )
-
-    drawn = docs.select("text").mapInArrow(label, "characters binary, labels binary")
-    rows = drawn.selectExpr("characters", "labels", "xxhash64(characters) AS draw").orderBy("draw", "labels").limit(most)
-    rows = rows.toArrow()
-    codes, labels = (
-        np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint8).reshape(-1, WINDOW).astype(np.int64)
-        for c in ("characters", "labels")
-    )
+                    found.append(np.concatenate([codes, labels], axis=1).astype(np.uint8))
+            drawn = draw_windows(np.concatenate(found))
+        yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in drawn], pa.binary())], ["window"])
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn = np.empty((0, 2 * WINDOW), np.uint8)
+        for batch in batches:
+            drawn = draw_windows(np.concatenate([drawn, window_rows(batch.column("window"))]))
+        yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in drawn], pa.binary())], ["window"])
+
+    labelled = docs.select("text").mapInArrow(label, "window binary").repartition(DRAWING_TASKS, "window")
+    windows = draw_windows(window_rows(labelled.mapInArrow(thin, "window binary").toArrow().column("window"))).astype(np.int64)
+    codes, labels = windows[:, :WINDOW], windows[:, WINDOW:]
     return Tagger(2 * len(KINDS) + 1).fit(codes, labels) if labels.any() else None
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from viewtally.llm.sentences import SENTENCE, remove_repeated_sentences
+from viewtally.llm.sentences import SENTENCE, cut_text, remove_repeated_sentences
 
 SCHEMA = "doc_id long, text string, run string, n_removed string"
 
@@ -59,3 +59,25 @@ def test_missing_and_repeated_ids(spark):
     found = remove_repeated_sentences(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((str(r.doc_id), r.n_removed) for r in found) == [("2", 0), ("2", 0), ("3", 3), ("None", 0)]
     assert remove_repeated_sentences(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_passages_of_over_50_words_go_wherever_they_stand(spark):
+    draw = random.Random(6)
+
+    def words(count, signs=("",)):
+        return [f"{draw.choice('abcdefgh')}{draw.randint(0, 9999)}{draw.choice(signs)}" for _ in range(count)]
+
+    rows, copies = [], 150
+    for i in range(copies):
+        passage = words(51, ("",) * draw.choice([1, 9, 30, 99]) + (".",) * (i % 3 > 0))
+        for copy in (0, 1):
+            text = " ".join(words(draw.randint(0, 40)) + passage + words(draw.randint(0, 40)))
+            assert "".join(cut_text(text)) == text
+            rows.append((copies * copy + i, text, "", ""))
+    han = ["".join(chr(draw.randint(0x4E00, 0x9FA0)) for _ in range(size)) for size in (30, 25, 60)]
+    rows += [(1000, f"{han[0]}\u3002{han[1]}\u3002", "", ""), (1001, f"{han[0]}\u3002{han[1]}\u3002", "", "")]
+    rows += [(1002, han[2], "", ""), (1003, han[2], "", "")]
+    found = {r.doc_id: r for r in remove_repeated_sentences(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [i for i in range(copies) if found[i].n_removed] == []
+    assert [i for i in range(copies, 2 * copies) if not found[i].n_removed] == []
+    assert [found[i].text == "" for i in range(1000, 1004)] == [False, True, False, True]

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from viewtally.llm import mixing
 from viewtally.llm.mixing import apportion, mix_sources, mixed_texts, source_targets
 
 SCHEMA = "doc_id long, text string, source string, size string"
@@ -75,5 +76,14 @@ def test_mix_comes_near_its_targets_and_gives_its_texts(spark):
     assert words == {r.doc_id: r.taken for r in found if r.taken}
 
 
+def test_rare_source_of_short_texts_is_taken_whole_in_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_DOCUMENTS", 20)
+    rows = [(i, "word " * (10 if i % 20 == 0 else 300), "a" if i % 20 == 0 else "b", "") for i in range(600)]
+    found = mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
+    rare, other = ([r for r in found if r.source == source] for source in "ab")
+    assert sum(r.taken for r in rare) == rare[0].target == 900
+    assert abs(sum(r.taken for r in other) - other[0].target) <= 0.01 * other[0].target
+
+
 def test_no_rows(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).collect() == []

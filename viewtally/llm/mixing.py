@@ -1,9 +1,10 @@
 """Mixes sources of text to target weights by allocating equal blocks of words.
 
-Each source gets a target number of words. Documents are dealt into shards by a seeded hash, and
-in every shard the blocks of the mix go to sources by the highest quotients of the Sainte-Laguë
-method: a source with quota q so far bids its share divided by 2q + 1. A source's blocks in a
-shard are then chosen from a seeded start on, whole passes first.
+Each source gets a target number of words. The blocks of the whole mix go to sources by the
+highest quotients of the Sainte-Laguë method: a source with quota q so far bids its share divided
+by 2q + 1. Documents are dealt into shards by a seeded hash, and a source's quota is dealt out to
+the shards by the blocks that it has there, so that it adds up however many shards there are. The
+blocks in a shard are then chosen from a seeded start on, whole passes first.
 
 A shard holds a bounded number of documents, so a source with most of the corpus is spread over
 all shards, and only sums per source and shard are ever gathered.
@@ -100,30 +101,34 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
         F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(shards)).alias("shard"),
     )
     cells = stored(sized.groupBy("name", "shard").agg(F.sum("size").alias("words")), "mix-cells")
-    sources = cells.groupBy("name").agg(F.sum("words").alias("source_size"))
+    cells = cells.withColumn("blocks", F.expr(f"(words + {BLOCK_WORDS - 1}) div {BLOCK_WORDS}"))
+    sources = cells.groupBy("name").agg(F.sum("words").alias("source_size"), F.sum("blocks").alias("source_blocks"))
     named = sources.select(F.expr("if(name = '-', null, substring(name, 2))").alias("source"), "source_size")
     targets = source_targets(named, weights).withColumn("name", F.expr("if(source is null, '-', concat('+', source))"))
 
-    def quotas(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("name")
-        blocks = -(-shard["words"] // BLOCK_WORDS)
-        seats = round(shard["share"].sum() / BLOCK_WORDS)
-        shard["blocks"], shard["quota"] = blocks, apportion(shard["share"], blocks * MOST_PASSES, seats)
-        return shard.drop(columns="share")
+    def quotas(every: pd.DataFrame) -> pd.DataFrame:
+        every = every.sort_values("name")
+        # The last block in a shard may be short, so a source's blocks count by their mean size.
+        shares = every["target"] * every["source_blocks"] / every["source_size"].clip(lower=1)
+        every["source_quota"] = apportion(shares, every["source_blocks"] * MOST_PASSES, round(shares.sum()))
+        return every
 
-    share = F.col("target") * F.col("words") / F.greatest("source_size", F.lit(1))
     allotted = (
-        cells.join(targets.drop("source"), "name")
-        .withColumn("share", share)
-        .groupBy("shard")
-        .applyInPandas(
-            quotas,
-            "name string, shard long, words long, source_size long, target double, blocks long, quota long",
-        )
+        sources.join(targets.select("name", "target"), "name")
+        .groupBy()
+        .applyInPandas(quotas, "name string, source_size long, source_blocks long, target double, source_quota long")
+    )
+    up_to = Window.partitionBy("name").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
+    due = "cast(source_quota AS decimal(19, 0)) * cast({} AS decimal(19, 0)) div greatest(source_blocks, 1)"
+    dealt = (
+        cells.join(allotted, "name")
+        .withColumn("up_to", F.sum("blocks").over(up_to))
+        .withColumn("quota", F.expr(f"{due.format('up_to')} - {due.format('(up_to - blocks)')}"))
+        .select("name", "shard", "source_size", "target", "blocks", "quota")
     )
     running = Window.partitionBy("name", "shard").orderBy(F.xxhash64("row.doc_id", F.lit(seed + 1)), "row.doc_id", "size")
     placed = (
-        sized.join(stored(allotted, "mix-quotas"), ["name", "shard"])
+        sized.join(stored(dealt, "mix-quotas"), ["name", "shard"])
         .withColumn("end", F.sum("size").over(running.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("begin", F.col("end") - F.col("size"))
         .withColumn("passes", F.expr("if(blocks = 0, 0, quota div greatest(blocks, 1))"))

@@ -1,15 +1,15 @@
 """Packs tokenized documents into as few training sequences of fixed length as it can.
 
-Documents are dealt into groups by a hash, and each group is packed on its own: best fit first,
-then a local search over the bins that are not full. The search moves or exchanges documents so
-that the sum of squared fills grows. That fills the fuller bin of each pair and drains the other,
-until a bin is empty and goes away. The number of groups grows with the documents, so no task
-holds more than one group, and each group wastes less than about one sequence.
+The pieces of the documents are written to a table first, each with a number of its own. Only these
+numbers and the lengths are dealt into groups by a hash, and each group is packed by itself: each
+piece goes where it fits best, then a local search empties sequences that are not full. It moves
+pieces, exchanges one for one or two for one, always so that the sum of squared fills grows: that
+fills the fuller sequence and drains the other. The places found are joined back to the token ids
+by piece number, so no task ever holds the ids of a group.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,11 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.llm.storage import stored
 from viewtally.llm.tokens import token_ids
 from viewtally.llm.words import schema_text, slices
 
-#: Documents packed together, about.
-GROUP_DOCUMENTS = 10_000
+#: Pieces packed together, about.
+GROUP_PIECES = 10_000
+#: The largest items of a bin that may leave it two at a time.
+PAIRED = 8
 
 
 def token_pieces(docs: DataFrame, ranks_path: str, length: int = 2048, end_id: int = 0) -> DataFrame:
@@ -58,46 +61,64 @@ def token_pieces(docs: DataFrame, ranks_path: str, length: int = 2048, end_id: i
     return kept.mapInArrow(cut, schema_text(others, "piece long, start long, length long, ids binary"))
 
 
-def pack_pieces(pieces: DataFrame, documents: int, length: int = 2048) -> DataFrame:
+def pack_pieces(pieces: DataFrame, length: int = 2048) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, the place of each in its sequence.
 
-    ``pieces`` has ``doc_id``, ``piece`` and ``length`` (1 to ``length``) among its columns;
-    ``documents`` is about how many documents they come from. The pieces of a sequence follow each
-    other without a gap from offset 0. Repeated rows are packed as often as they occur.
+    ``pieces`` has ``length`` (1 to the given ``length``) among its columns; the others are carried
+    along, whatever their names, but for older ``sequence_id`` and ``offset``. The pieces of a
+    sequence follow each other without a gap from offset 0. Repeated rows are packed as often as
+    they occur.
     """
     kept = pieces.drop("sequence_id", "offset")
-    groups = max(1, round(documents / GROUP_DOCUMENTS))
-    names = kept.columns
+    numbered = stored(
+        kept.select(F.monotonically_increasing_id().alias("number"), F.struct(*kept.columns).alias("row")), "pieces"
+    )
+    groups = max(1, round(numbered.count() / GROUP_PIECES))
 
     def pack(group: pa.Table) -> pa.Table:
-        number = group.column("packing_group")[0].as_py()
-        group = group.select(names).sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        bins = pack_lengths(group.column("length").to_pylist(), length)
-        sequence, offset = np.empty(len(group), np.int64), np.empty(len(group), np.int64)
+        group = group.sort_by("number")
         sizes = group.column("length").to_numpy()
-        for i, members in enumerate(bins):
-            sequence[members] = (number << 32) + i
-            offset[members] = np.cumsum(sizes[members]) - sizes[members]
-        return group.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
-
-    grouped = kept.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return grouped.groupBy("packing_group").applyInArrow(pack, schema_text(kept, "sequence_id long, offset long"))
-
-
-def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:
-    """Bins of places in ``lengths``, which are in descending order."""
-    bins = best_fit(lengths, capacity)
-    open_bins = [b for b in bins if sum(lengths[i] for i in b) < capacity]
-    full = [b for b in bins if sum(lengths[i] for i in b) == capacity]
-    return full + drain(open_bins, lengths, capacity)
-
-
-def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
-    """Put each item into the fullest bin that still takes it."""
-    bins: list[list[int]] = []
+        sequences = pack_lengths(sizes, length)
+        order = np.argsort(sequences, kind="stable")
+        ends = np.cumsum(sizes[order])
+        first = np.searchsorted(sequences[order], sequences[order])
+        offsets = np.empty(len(sizes), np.int64)
+        offsets[order] = ends - sizes[order] - (ends - sizes[order])[first]
+        ids = (group.column("part")[0].as_py() << 32) + sequences
+        return pa.table({"number": group.column("number"), "sequence_id": ids, "offset": offsets})
+
+    lengths = numbered.select(
+        "number", F.col("row.length").cast("long").alias("length"), F.pmod(F.xxhash64("number"), F.lit(groups)).alias("part")
+    )
+    places = lengths.groupBy("part").applyInArrow(pack, "number long, sequence_id long, offset long")
+    return numbered.join(places, "number").select("row.*", "sequence_id", "offset")
+
+
+def pack_lengths(sizes: np.ndarray, capacity: int) -> np.ndarray:
+    """The number of the sequence, from 0 and without gaps, that each piece goes into.
+
+    The search starts from two cheap assignments in turn, the largest pieces first and the pieces as
+    they come, and the packing with fewer sequences is taken. It stops at the first that no other
+    packing can beat.
+    """
+    best, least = None, fewest_bins(sizes, capacity)
+    for order in (np.argsort(-sizes, kind="stable"), np.arange(len(sizes))):
+        start = np.empty(len(sizes), np.int64)
+        start[order] = best_fit(sizes[order].tolist(), capacity)
+        found = np.unique(drain(start, sizes, capacity), return_inverse=True)[1]
+        if best is None or found.max(initial=-1) < best.max(initial=-1):
+            best = found
+        if best.max(initial=-1) < least:
+            break
+    return best
+
+
+def best_fit(sizes: list[int], capacity: int) -> list[int]:
+    """Put each item into the fullest bin that still takes it; gives the bin of each."""
+    bins: list[int] = []
     with_room: list[list[int]] = [[] for _ in range(capacity + 1)]
-    rooms = 0  # bit r is set while a bin with room r exists
-    for item, size in enumerate(lengths):
+    rooms = opened = 0  # bit r of rooms is set while a bin with room r exists
+    for size in sizes:
         fitting = rooms >> size
         if fitting:
             room = size + (fitting & -fitting).bit_length() - 1
@@ -105,77 +126,79 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
             if not with_room[room]:
                 rooms &= ~(1 << room)
         else:
-            room, chosen = capacity, len(bins)
-            bins.append([])
-        bins[chosen].append(item)
+            room, chosen, opened = capacity, opened, opened + 1
+        bins.append(chosen)
         if room > size:
             with_room[room - size].append(chosen)
             rooms |= 1 << (room - size)
     return bins
 
 
-def drain(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Local search: empty the least filled bins into the others.
+def fewest_bins(sizes: np.ndarray, capacity: int) -> int:
+    """A number of bins below which no packing can go.
 
-    Each step takes the least filled bin and looks for a fuller bin that can take one of its items:
-    as it is, for one smaller item, or for two that are smaller together. A step moves length from
-    a bin to a fuller one, so the sum of squared fills grows and the search ends. A bin from which
-    nothing can go waits until a step between other bins has made new room.
+    For every threshold up to half a bin: items above ``capacity - threshold`` and above half a bin
+    need one each, and what the latter leave free takes only part of the items from the threshold on.
+    """
+    counts = np.bincount(sizes, minlength=capacity + 1)
+    number, total = np.cumsum(counts), np.cumsum(counts * np.arange(capacity + 1))
+    half = capacity // 2
+    least = np.arange(1, half + 1)
+    large = number[-1] - number[half]
+    middle_free = (number[capacity - least] - number[half]) * capacity - (total[capacity - least] - total[half])
+    small = total[half] - total[least - 1]
+    return int(large + max(0, (-((middle_free - small) // capacity)).max(initial=0)))
+
+
+def drain(bins: np.ndarray, sizes: np.ndarray, capacity: int) -> np.ndarray:
+    """Local search: the bin of each item after as many bins as possible have been emptied.
+
+    Goes through the bins from the least filled on and gives each one's items to fuller bins: into
+    free room, or for one smaller item there; where no single item can go, two leave for one. A step
+    moves length from a bin to one at least as full, so the sum of squared fills grows and the search
+    ends: when nothing can move any more, or when no packing can do with fewer bins.
     """
-    done: list[list[int]] = []
-    fills = {i: sum(lengths[x] for x in b) for i, b in enumerate(bins)}
-    items = {i: sorted((lengths[x], x) for x in b) for i, b in enumerate(bins)}
-    waiting: dict[int, int] = {}
-    while fills:
-        source = min(fills, key=lambda i: (fills[i], i))
-        step = None
-        for target in sorted(fills, key=lambda i: (-fills[i], i)):
-            if target != source and (step := exchange(items[source], items[target], capacity - fills[target])):
+    order = np.argsort(sizes, kind="stable")
+    bins, sizes = bins[order], sizes[order]
+    fills = np.bincount(bins, sizes).astype(np.int64)
+    spare = int((fills > 0).sum()) - fewest_bins(sizes, capacity)
+    moved = True
+    while moved and spare > 0:
+        moved = False
+        for source in np.argsort(fills, kind="stable"):
+            while 0 < fills[source] < capacity and (step := best_step(source, bins, sizes, fills, capacity)):
+                given, taken, target = step
+                bins[given], bins[taken] = target, source
+                gain = sizes[given].sum() - sizes[taken].sum()
+                fills[source] -= gain
+                fills[target] += gain
+                moved, spare = True, spare - int(fills[source] == 0)
+            if spare <= 0:
                 break
-        if not step:
-            waiting[source] = fills.pop(source)
-            continue
-        given, taken = step
-        gain = given[0] - sum(size for size, _ in taken)
-        items[source] = sorted({*items[source]} - {given} | {*taken})
-        items[target] = sorted({*items[target]} - {*taken} | {given})
-        fills[source] -= gain
-        fills[target] += gain
-        if not items[source]:
-            del items[source], fills[source]
-        if fills[target] == capacity:
-            done.append([x for _, x in items.pop(target)])
-            del fills[target]
-        if source in fills:
-            room = capacity - fills[source]
-            back = [i for i in waiting if items[i][0][0] <= room]
-            fills |= {i: waiting.pop(i) for i in back}
-    return done + [[x for _, x in b] for b in items.values()]
-
-
-def exchange(source: list, target: list, room: int) -> tuple | None:
-    """The item to give and those to take back that fill ``room`` best, or None.
-
-    Both lists hold sorted (length, item) pairs.
+    found = np.empty_like(bins)
+    found[order] = bins
+    return found
+
+
+def best_step(source: int, bins: np.ndarray, sizes: np.ndarray, fills: np.ndarray, capacity: int) -> tuple | None:
+    """Items to give away, items to take back and the bin to deal with; None if nothing can go.
+
+    ``sizes`` ascend. Of the exchanges that fit, the one that fills the other bin best is taken.
     """
-    best, step = 0, None
-    for given in source:
-        size = given[0]
-        options = [()] if size <= room else []
-        at = bisect_right(target, (size - room, -1))
-        if at < len(target) and target[at][0] < size:
-            options.append((target[at],))
-        low, high = 0, len(target) - 1
-        while low < high:
-            both = target[low][0] + target[high][0]
-            if both < size - room:
-                low += 1
-            else:
-                if both < size:
-                    options.append((target[low], target[high]))
-                high -= 1
-        for taken in options:
-            gain = size - sum(s for s, _ in taken)
-            if best < gain <= room:
-                best, step = gain, (given, taken)
-    return step
+    rooms = np.where(fills >= fills[source], capacity - fills, 0)
+    rooms[source] = 0
+    own = np.flatnonzero(bins == source)[::-1]
+    movable = own[sizes[own] <= rooms.max()]
+    if len(movable):
+        item = movable[0]
+        return [item], [], int(np.where(rooms >= sizes[item], rooms, capacity + 1).argmin())
+    others = np.flatnonzero(rooms[bins])
+    smaller_sizes, reach = sizes[others], sizes[others] + rooms[bins[others]]
+    pairs = [[a, b] for place, a in enumerate(own[:PAIRED]) for b in own[place + 1 : PAIRED]]
+    for given in [[item] for item in own] + pairs:
+        size = sizes[given].sum()
+        left = reach[: np.searchsorted(smaller_sizes, size)] - size
+        if len(left) and (left >= 0).any():
+            taken = others[np.where(left < 0, capacity, left).argmin()]
+            return given, [taken], int(bins[taken])
+    return None

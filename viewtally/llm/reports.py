@@ -78,8 +78,10 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of each piece of each document in training sequences."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"), SEQUENCE_TOKENS)
-    narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack_pieces(narrow, docs.count(), SEQUENCE_TOKENS)
+    packed = packing.pack_pieces(pieces, SEQUENCE_TOKENS)
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
 def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every text, cut into pieces and placed in training sequences."""
     ranks = reports.tokenizer_file("byte_bpe_50k.tiktoken")
     pieces = packing.token_pieces(docs.select("doc_id", "source", "text"), ranks, reports.SEQUENCE_TOKENS)
-    return packing.pack_pieces(pieces, docs.count(), reports.SEQUENCE_TOKENS)
+    return packing.pack_pieces(pieces, reports.SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.llm import fingerprints, mixing, packing, private, quality, sentences, sharding, similar, tokens, toxicity
+from viewtally.llm import (
+    fingerprints,
+    mixing,
+    neighbors,
+    packing,
+    periods,
+    private,
+    quality,
+    sentences,
+    sharding,
+    similar,
+    tokens,
+    toxicity,
+)
 from viewtally.sources.tables import read_table
 
 #: Tokens that fit into one training sequence.
@@ -136,3 +149,26 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner products for every vector whose id 20 divides."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return neighbors.top_products(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's longest stretch that repeats itself, and checksums of all of them and of what is left."""
+    every = "array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')"
+    longest = "array_min(transform(runs, r -> struct(-r.length AS less, r.start AS start, r.period AS period)))"
+    found = periods.with_runs(docs.select("doc_id", "text")).withColumn("longest", F.expr(longest))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        (-F.col("longest.less")).alias("length"),
+        "longest.period",
+        F.expr("1000 * -longest.less div longest.period").alias("exponent_milli"),
+        F.sha2(F.expr(every), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -2,8 +2,8 @@
 
 Words a single insertion, deletion or replacement apart have nearly the same letters: seen as points of
 letter counts, they lie at a squared distance of two at most. So the distinct words are dealt into cells
-by how many letters they have of each of three groups of letters. An edit changes these numbers by one
-at most, which leaves seven cells to compare a cell with, in its own length and the next. The squared
+by how many letters they have of each of four groups of letters. An edit changes these numbers by one
+at most, which leaves eleven cells to compare a cell with, in its own length and the next. The squared
 distances between the words of two cells come from one matrix product, and only the pairs at most two
 apart are compared letter by letter.
 """
@@ -20,10 +20,14 @@ from viewtally.llm.storage import stored
 #: Runs of letters of western European languages.
 LETTERS = "[A-Za-zÀ-ÿ]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Letters that count towards the first and the second group; the third has all others.
-GROUPS = tuple("".join(c for c in LOWER + "".join(map(chr, range(0xC0, 0x100))) if ord(c) % 3 == g) for g in range(2))
-#: From a cell to those of words with one more letter, or as many: changes in length and in two groups.
-STEPS = ((0, 0, 0), (1, 1, 0), (1, 0, 1), (1, 0, 0), (0, 1, -1), (0, 1, 0), (0, 0, 1))
+#: Letters that count towards the first three groups; the last has all others.
+GROUPS = tuple("".join(c for c in LOWER + "".join(map(chr, range(0xC0, 0x100))) if ord(c) % 4 == g) for g in range(3))
+#: From a cell to those of words with one more letter, or as many: changes in length and in three groups.
+STEPS = (
+    (0, 0, 0, 0),
+    (1, 1, 0, 0), (1, 0, 1, 0), (1, 0, 0, 1), (1, 0, 0, 0),
+    (0, 1, -1, 0), (0, 1, 0, -1), (0, 1, 0, 0), (0, 0, 1, -1), (0, 0, 1, 0), (0, 0, 0, 1),
+)
 #: Letters are counted in so many numbers; letters that share one can only bring words closer.
 COUNTED = 32
 #: Words of a cell compared in one task, about, and words multiplied at once.
@@ -73,16 +77,17 @@ def near_pairs(left: np.ndarray, right: np.ndarray, same: bool) -> tuple[np.ndar
     width = max(left.dtype.itemsize, right.dtype.itemsize) // 4
     left, right = letters(left.astype(f"U{width}")), letters(right.astype(f"U{width}"))
     counts, others = letter_counts(left), letter_counts(right)
-    squares, other_squares = (counts**2).sum(axis=1), (others**2).sum(axis=1)
+    # With the squared lengths as two more numbers, a product is the squared distance, negated.
+    squares, other_squares = (counts**2).sum(axis=1, keepdims=True), (others**2).sum(axis=1, keepdims=True)
+    counts = np.concatenate([2 * counts, -squares, -np.ones_like(squares)], axis=1)
+    others = np.concatenate([others, np.ones_like(other_squares), other_squares], axis=1)
     lengths, other_lengths = (left > 0).sum(axis=1), (right > 0).sum(axis=1)
     found = [np.empty((2, 0), np.int64)]
     for row in range(0, len(left), ROWS):
         for column in range(row // COLUMNS * COLUMNS if same else 0, len(right), COLUMNS):
             a, b = slice(row, row + ROWS), slice(column, column + COLUMNS)
             products = counts[a] @ others[b].T
-            products *= 2
-            products -= other_squares[b]
-            close = np.flatnonzero(products >= squares[a, None] - 2)
+            close = np.flatnonzero(products >= -2)
             i, j = close // products.shape[1] + row, close % products.shape[1] + column
             if same:
                 i, j = i[i < j], j[i < j]
@@ -97,13 +102,16 @@ def near_words(words: DataFrame) -> DataFrame:
     ``words`` has each ``word`` once, with its ``n``. Cells with many words are cut into blocks, and
     each block of a cell meets each block of the other.
     """
-    first, second = (F.length("word") - F.length(F.translate("word", group, "")) for group in GROUPS)
-    names = ["length", "first", "second"]
-    placed = stored(words.select("word", "n", F.length("word").alias("length"), first.alias("first"), second.alias("second")), "words")
+    names = ["length", *(f"group_{i}" for i in range(len(GROUPS)))]
+    counts = [F.length("word"), *(F.length("word") - F.length(F.translate("word", group, "")) for group in GROUPS)]
+    placed = stored(words.select("word", "n", *[c.alias(name) for c, name in zip(counts, names, strict=True)]), "words")
     cells = stored(
         placed.groupBy(*names).agg(F.ceil(F.count("*") / CELL_WORDS).cast("int").alias("blocks")), "cells"
     )
-    steps = F.array(*[F.struct(F.lit(i).alias("step"), *[F.lit(x).alias(f"d_{n}") for n, x in zip(names, s, strict=True)]) for i, s in enumerate(STEPS)])
+    steps = F.array(*[
+        F.struct(F.lit(i).alias("step"), *[F.lit(change).alias(f"d_{n}") for n, change in zip(names, step, strict=True)])
+        for i, step in enumerate(STEPS)
+    ])
     reached = cells.select(*[F.col(n).alias(f"to_{n}") for n in names], F.col("blocks").alias("to_blocks"))
     links = (
         cells.select("*", F.explode(steps).alias("s"))

@@ -8,6 +8,7 @@ import pytest
 
 from tests.compare import spark_rows
 from viewtally.plans import jobs, requests
+from viewtally.sources import counts
 from viewtally.sources.tables import read_table
 from viewtally.sources.tsv import read_lines, write_tsv
 
@@ -22,14 +23,14 @@ def test_upsert_adds_each_run_once(spark, scratch):
     base = _counts(spark, [(1, "/wiki/A", "wikipedia", "en", 2), (2, "/wiki/B", "wikipedia", "de", 1)])
     fresh = _counts(spark, [(1, "/wiki/A", "wikipedia", "en", 3), (3, "/wiki/C", "wikibooks", "fr", 1)])
     root = f"{scratch}/hourly_views"
-    first = sorted(spark_rows(jobs.upsert_counts(spark, root, base, fresh, "run-1")))
-    again = sorted(spark_rows(jobs.upsert_counts(spark, root, base, fresh, "run-1")))
+    first = sorted(spark_rows(counts.merge_run(spark, root, base, fresh, ["part-1"])))
+    again = sorted(spark_rows(counts.merge_run(spark, root, base, fresh, ["part-1"])))
     assert first == again == [
         (1, "/wiki/A", "wikipedia", "en", 5),
         (2, "/wiki/B", "wikipedia", "de", 1),
         (3, "/wiki/C", "wikibooks", "fr", 1),
     ]
-    second = sorted(spark_rows(jobs.upsert_counts(spark, root, base, fresh, "run-2")))
+    second = sorted(spark_rows(counts.merge_run(spark, root, base, fresh, ["part-2"])))
     assert second == [
         (1, "/wiki/A", "wikipedia", "en", 8),
         (2, "/wiki/B", "wikipedia", "de", 1),
@@ -43,7 +44,7 @@ def test_two_days_merged_in_turn_both_count_once(spark, small_tables, scratch):
     for start, end in [*days, days[0]]:
         merged = jobs.page_view_upsert(spark, small_tables, root, start, end)
     assert sorted(spark_rows(merged), key=repr) == sorted(
-        spark_rows(jobs.page_view_upsert(spark, small_tables)), key=repr
+        spark_rows(jobs.page_view_upsert(spark, small_tables, f"{scratch}/at_once")), key=repr
     )
     total = merged.agg({"views": "sum"}).first()[0]
     rollup = requests.hourly_views_rollup(spark, small_tables, root)
@@ -51,6 +52,38 @@ def test_two_days_merged_in_turn_both_count_once(spark, small_tables, scratch):
     assert rollup.agg({"views": "sum"}).first()[0] == 2 * total  # once by day, once by month
 
 
+def test_each_log_hour_counts_once_however_the_range_is_written(spark, small_tables, scratch):
+    root = f"{scratch}/hourly_views"
+    day = spark_rows(jobs.page_view_upsert(spark, small_tables, root, "2026-06-02T00:00", "2026-06-02T23:00"))
+    again = spark_rows(jobs.page_view_upsert(spark, small_tables, root, "2026-06-02T00:00:00", "2026-06-02T23:59:59"))
+    assert sorted(day, key=repr) == sorted(again, key=repr)
+    rest = spark_rows(jobs.page_view_upsert(spark, small_tables, root))  # an open range takes what is new
+    at_once = spark_rows(jobs.page_view_upsert(spark, small_tables, f"{scratch}/at_once"))
+    assert sorted(rest, key=repr) == sorted(at_once, key=repr) != sorted(day, key=repr)
+
+
+def test_readers_find_the_merged_table(spark, small_tables, scratch):
+    for name in ("hourly_views", "webrequest_raw"):
+        read_table(spark, small_tables, name).write.parquet(f"{scratch}/{name}.parquet")
+    before = requests.hourly_views_rollup(spark, scratch).agg({"views": "sum"}).first()[0]
+    merged = jobs.page_view_upsert(spark, scratch).agg({"views": "sum"}).first()[0]
+    assert requests.hourly_views_rollup(spark, scratch).agg({"views": "sum"}).first()[0] == 2 * merged > before
+
+
+def test_daily_merge_goes_on_after_a_stop(spark, small_tables, scratch):
+    root = f"{scratch}/hourly_views"
+    partly = jobs.page_view_daily_merge(spark, small_tables, root, end="2026-06-03T12:00")
+    assert {str(row.run_day) for row in partly.collect()} == {"2026-06-02", "2026-06-03"}
+    for _ in range(2):
+        report = jobs.page_view_daily_merge(spark, small_tables, root).collect()
+    assert len({(row.run_day, row.hour) for row in report}) == len(report)
+    total = requests.views_by_all(spark, small_tables).agg({"views": "sum"}).first()[0]
+    assert sum(row.views_added for row in report) == total
+    stored = counts.hourly_views(spark, small_tables, root)
+    at_once = jobs.page_view_upsert(spark, small_tables, f"{scratch}/at_once")
+    assert sorted(spark_rows(stored), key=repr) == sorted(spark_rows(at_once), key=repr)
+
+
 def test_from_hourly_folders_to_datasets(spark, scratch):
     # Made-up requests; one is filed an hour late, and the last folder lies outside the range.
     def request(minute, hour=10):

@@ -70,6 +70,13 @@ def test_upsert_matches_sql(spark, tables, scratch):
     assert_same_rows(merged, tables, quality_sql.PAGE_VIEW_UPSERT_SQL)
 
 
+def test_daily_merge_matches_sql(spark, tables, scratch):
+    from viewtally.plans import jobs
+
+    report = jobs.page_view_daily_merge(spark, tables, table_root=f"{scratch}/hourly_views")
+    assert_same_rows(report, tables, quality_sql.PAGE_VIEW_DAILY_MERGE_SQL)
+
+
 def test_page_view_job_matches_sql(spark, tables, scratch):
     from viewtally.plans import jobs
 

@@ -20,13 +20,14 @@ from pyspark.sql import types as T
 from viewtally.operators import pageviews as pv
 from viewtally.operators import revisions as rv
 from viewtally.session import run_folder
+from viewtally.sources import counts
 from viewtally.sources.avro import read_avro, write_avro
 from viewtally.sources.tables import read_table
 from viewtally.sources.tsv import read_lines, write_tsv
 from viewtally.sources.weblogs import (
     DIRECTORY_COLUMNS,
     TEXT_SOURCE,
-    existing_paths,
+    directory_number,
     hourly_directories,
     hourly_range,
     hours_in_range,
@@ -35,7 +36,6 @@ from viewtally.sources.weblogs import (
 )
 
 KEY_COLUMNS = ["hour", "article", "project", "language"]
-_COUNTS = "article string, project string, language string, views long"
 
 
 def count_page_views(
@@ -145,97 +145,45 @@ def tsv_sink(spark: SparkSession, tables_dir: str, out_directory: str | None = N
     return read_lines(spark, out)
 
 
-# Record of one merged run: which run, in which order, and the hours that it rewrote.
-_RUN_SCHEMA = "run_id string, sequence long, hours array<long>"
-
-
-def _runs(spark: SparkSession, table_root: str) -> DataFrame:
-    folder = f"{table_root.rstrip('/')}/_runs"
-    if not existing_paths(spark, [folder]):
-        return spark.createDataFrame([], _RUN_SCHEMA)
-    return spark.read.schema(_RUN_SCHEMA).json(f"{folder}/*")
-
-
-def current_counts(spark: SparkSession, table_root: str, base: DataFrame) -> DataFrame:
-    """The count table as of its last recorded run, one row per key.
-
-    Each hour comes from the last run that touched it, or from ``base`` where none did. The list of
-    hours is broadcast: it has one row per hour ever merged.
-    """
-    untouched = base.select(*KEY_COLUMNS, "views")
-    runs = _runs(spark, table_root)
-    merged = None
-    if not runs.isEmpty():
-        latest = runs.select(F.explode("hours").alias("hour"), "sequence").groupBy("hour").agg(
-            F.max("sequence").alias("sequence")
-        )
-        untouched = untouched.join(F.broadcast(latest), "hour", "left_anti")
-        merged = (
-            spark.read.schema(f"{_COUNTS}, sequence long, hour long")
-            .parquet(f"{table_root.rstrip('/')}/merged")
-            .join(F.broadcast(latest), ["sequence", "hour"])
-            .select(*KEY_COLUMNS, "views")
-        )
-    summed = untouched.groupBy(*KEY_COLUMNS).agg(F.sum("views").cast("long").alias("views"))
-    return summed.unionByName(merged) if merged else summed
-
-
-def merge_counts(existing: DataFrame, fresh: DataFrame) -> DataFrame:
-    """One row per key of either input, its views summed over every row of both.
-
-    Both inputs hold at most one row per key, so a map-side combine would save little. The
-    rows are range-partitioned by ``hour, article`` instead, which serves the sum and the
-    hour-partitioned write with one shuffle: an hour holding much of the data is cut across
-    several tasks, and each task writes files for a few adjacent hours only.
-    """
-    cols = KEY_COLUMNS + ["views"]
-    both = existing.select(*cols).unionByName(fresh.select(*cols))
-    ranged = both.repartitionByRange("hour", "article")
-    return ranged.groupBy(*KEY_COLUMNS).agg(F.sum("views").cast("long").alias("views"))
-
-
-def upsert_counts(
-    spark: SparkSession, table_root: str, base: DataFrame, fresh: DataFrame, run_id: str
-) -> DataFrame:
-    """Merge ``fresh`` counts into the table kept under ``table_root`` once per ``run_id``.
-
-    Only the hours that ``fresh`` counts are merged and written, as a new folder of hours. Then the
-    run is recorded, which makes that folder part of the table. A run already recorded changes
-    nothing, and a run stopped before its record rewrites its own folder, so a rerun or a restart
-    never adds a run twice. Writers of one table must take turns. Returns the merged table.
-    """
-    root = table_root.rstrip("/")
-    runs = _runs(spark, root)
-    if runs.where(F.col("run_id") == run_id).isEmpty():
-        counted = run_folder(spark, "fresh_counts")
-        fresh.select(*KEY_COLUMNS, "views").write.parquet(counted)
-        fresh = spark.read.parquet(counted)
-        hours = fresh.select("hour").distinct()
-        existing = current_counts(spark, root, base).join(F.broadcast(hours), "hour", "left_semi")
-        sequence = 1 + (runs.agg(F.max("sequence")).first()[0] or 0)
-        merge_counts(existing, fresh).write.mode("overwrite").partitionBy("hour").parquet(
-            f"{root}/merged/sequence={sequence}"
-        )
-        record = hours.agg(F.sort_array(F.collect_list("hour")).alias("hours")).select(
-            F.lit(run_id).alias("run_id"), F.lit(sequence).cast("long").alias("sequence"), "hours"
-        )
-        record.coalesce(1).write.mode("overwrite").json(f"{root}/_runs/{sequence}")
-    return current_counts(spark, root, base)
-
-
 def page_view_upsert(spark: SparkSession, tables_dir: str, table_root: str | None = None,
-                     start=None, end=None, source: str = TEXT_SOURCE) -> DataFrame:
+                     start=None, end=None, source: str = TEXT_SOURCE, run_day: str | None = None) -> DataFrame:
     """Merge the finest-grain counts of a range of log hours into ``hourly_views``.
 
-    The given table is where the counting starts; merged hours are kept under ``table_root``, and
-    ``current_counts`` reads both as one table. The source and the range name the run, so each range
-    counts once. Ranges of different runs must not overlap.
+    Each directory hour of the log counts once, whatever the ranges of the runs: a run takes the hours
+    of its range that no run has merged. So a rerun adds nothing, and a later run with an open range
+    adds the hours that are new. Readers of ``hourly_views`` find the merged counts beside the table;
+    ``table_root`` names another folder for them. Returns the merged table.
     """
-    root = table_root or run_folder(spark, "hourly_views")
+    root = table_root or counts.runs_folder(tables_dir)
     base = read_table(spark, tables_dir, "hourly_views")
-    raw = read_table(spark, tables_dir, "webrequest_raw")
-    fresh = pv.views_by_all(pv.page_views(web_requests(hourly_range(raw, start, end, source))))
-    return upsert_counts(spark, root, base, fresh, f"{source}:{start or 'first'}:{end or 'last'}")
+    rows = hourly_range(read_table(spark, tables_dir, "webrequest_raw"), start, end, source)
+    filed = {f"{source}/{row.number}": row.number for row in rows.select(directory_number().alias("number")).distinct().collect()}
+    known = counts.merged_parts(spark, root)
+    new = {part: number for part, number in filed.items() if part not in known}
+    if len(new) < len(filed):
+        rows = rows.where(directory_number().isin(list(new.values())))
+    fresh = pv.views_by_all(pv.page_views(web_requests(rows)))
+    return counts.merge_run(spark, root, base, fresh, sorted(new), run_day)
+
+
+def page_view_daily_merge(spark: SparkSession, tables_dir: str, table_root: str | None = None,
+                          start=None, end=None, source: str = TEXT_SOURCE) -> DataFrame:
+    """Merge the log into ``hourly_views`` one directory day at a time, and report what each day added.
+
+    Days of the range (by default all) are merged in order by ``page_view_upsert``, so running a day again
+    adds nothing, and a stopped job goes on where it was. Returns ``run_day``, ``hour``, ``views_before``,
+    ``views_added``, ``views_after`` and ``new_keys`` for every day merged so far.
+    """
+    root = table_root or counts.runs_folder(tables_dir)
+    rows = hourly_range(read_table(spark, tables_dir, "webrequest_raw"), start, end, source)
+    first = dt.datetime.fromisoformat(start) if isinstance(start, str) else start
+    last = dt.datetime.fromisoformat(end) if isinstance(end, str) else end
+    for day in sorted(dt.datetime(*row) for row in rows.select("year", "month", "day").distinct().collect()):
+        day_end = day + dt.timedelta(hours=23)
+        page_view_upsert(
+            spark, tables_dir, root, max(day, first or day), min(day_end, last or day_end), source, f"{day:%Y-%m-%d}"
+        )
+    return counts.added_by_run(spark, root)
 
 
 def revision_diffs_job(spark: SparkSession, in_path: str, out_path: str,

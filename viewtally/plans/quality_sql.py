@@ -96,3 +96,25 @@ SELECT hour, article, project, language, CAST(sum(views) AS BIGINT) AS views FRO
 """
 
 RAW_RECORDS_SQL = "SELECT key, value FROM webrequest_raw"
+
+PAGE_VIEW_DAILY_MERGE_SQL = DECODED_VIEWS + """
+, added AS (
+    SELECT make_date(year, month, day) AS run_day, hour, article, project, language, count(*) AS views
+    FROM valid GROUP BY ALL
+),
+touched AS (SELECT DISTINCT run_day, hour FROM added),
+earlier AS (
+    SELECT t.run_day, t.hour, v.article, v.project, v.language, v.views FROM touched t JOIN hourly_views v USING (hour)
+    UNION ALL
+    SELECT t.run_day, t.hour, a.article, a.project, a.language, a.views
+    FROM touched t JOIN added a ON a.hour = t.hour AND a.run_day < t.run_day
+),
+before AS (SELECT run_day, hour, sum(views) AS views FROM earlier GROUP BY ALL)
+SELECT a.run_day, a.hour,
+    CAST(coalesce(any_value(b.views), 0) AS BIGINT) AS views_before,
+    CAST(sum(a.views) AS BIGINT) AS views_added,
+    CAST(coalesce(any_value(b.views), 0) + sum(a.views) AS BIGINT) AS views_after,
+    count(*) FILTER ((a.run_day, a.hour, a.article, a.project, a.language) NOT IN (
+        SELECT (run_day, hour, article, project, language) FROM earlier)) AS new_keys
+FROM added a LEFT JOIN before b USING (run_day, hour) GROUP BY a.run_day, a.hour
+"""

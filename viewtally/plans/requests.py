@@ -19,7 +19,7 @@ from viewtally.functions.requests import (
 )
 from viewtally.operators import pageviews as pv
 from viewtally.operators import rankings
-from viewtally.plans.jobs import current_counts
+from viewtally.sources.counts import hourly_views
 from viewtally.sources.tables import read_table
 from viewtally.sources.weblogs import (
     hourly_range,
@@ -199,9 +199,8 @@ def trailing_day_page_views(spark, tables_dir, now=DEFAULT_NOW):
 
 
 def hourly_views_rollup(spark, tables_dir, table_root=None):
-    """Daily and monthly views from the stored ``hourly_views`` table alone.
+    """Daily and monthly views from the stored ``hourly_views`` table and the runs merged into it.
 
-    ``table_root`` names the folder into which ``jobs.page_view_upsert`` merges; its runs then count.
+    ``table_root`` names the folder of merged runs if it is not the one beside the table.
     """
-    stored = read_table(spark, tables_dir, "hourly_views")
-    return pv.stored_count_rollup(current_counts(spark, table_root, stored) if table_root else stored)
+    return pv.stored_count_rollup(hourly_views(spark, tables_dir, table_root))

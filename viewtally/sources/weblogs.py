@@ -67,8 +67,9 @@ def hours_in_range(start: dt.datetime | str, end: dt.datetime | str) -> list[dt.
     return [origin + dt.timedelta(hours=h) for h in range(first, last + 1)]
 
 
-def _directory_number(year: Column, month: Column, day: Column, hour: Column) -> Column:
-    return year.cast("long") * 1_000_000 + month * 10_000 + day * 100 + hour
+def directory_number() -> Column:
+    """The hourly directory of a row as one number that rises with time: ``yyyyMMddHH``."""
+    return F.col("year").cast("long") * 1_000_000 + F.col("month") * 10_000 + F.col("day") * 100 + F.col("hour")
 
 
 def in_hour_range(start: dt.datetime | str, end: dt.datetime | str) -> Column:
@@ -79,12 +80,10 @@ def in_hour_range(start: dt.datetime | str, end: dt.datetime | str) -> Column:
     """
     lo = _utc(start).replace(minute=0, second=0, microsecond=0)
     hi = _utc(end).replace(minute=0, second=0, microsecond=0)
-    number = _directory_number(F.col("year"), F.col("month"), F.col("day"), F.col("hour"))
-
     def as_number(t: dt.datetime) -> int:
         return t.year * 1_000_000 + t.month * 10_000 + t.day * 100 + t.hour
 
-    return F.col("year").between(lo.year, hi.year) & number.between(as_number(lo), as_number(hi))
+    return F.col("year").between(lo.year, hi.year) & directory_number().between(as_number(lo), as_number(hi))
 
 
 def hourly_range(
@@ -179,9 +178,9 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     closed = F.get("_elements", F.lit(1))[END_FIELD] == END_OF_VALUE
     one_object = (F.size("_elements") == 2) & closed & F.get("_elements", F.lit(0)).isNotNull()
     good = F.coalesce(one_object, F.lit(False))
-    return decoded.select(
-        *raw.columns, F.when(good, F.get("_elements", F.lit(0))).alias("request"), (~good).alias("bad_json")
-    )
+    # The test is made once as well: behind a second such step its outcome is a column to all that follows.
+    tested = F.struct(F.when(good, F.get("_elements", F.lit(0))).alias("request"), (~good).alias("bad_json"))
+    return decoded.select(*raw.columns, F.inline_outer(F.array(tested)))
 
 
 def failure_reason(request: Column | str = "request", bad_json: Column | str = "bad_json") -> Column:

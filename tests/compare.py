@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("webrequest_raw", "revisions", "hourly_views")
+TABLES = ("webrequest_raw", "revisions", "hourly_views", "disputed_revisions")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -103,6 +103,31 @@ def test_from_hourly_folders_to_datasets(spark, scratch):
     assert sorted(map(tuple, by_project.collect())) == [(ten, "wikipedia", 3), (ten + 1, "wikipedia", 1)]
 
 
+def test_refined_requests_count_every_delivery(spark, scratch):
+    # Made-up requests; one was delivered twice, one is cut off, and one has no address.
+    def request(minute, **more):
+        return json.dumps({
+            "dt": f"2026-06-02T10:{minute}:00", "uri_path": "/wiki/A", "uri_host": "en.wikipedia.org", "ip": "192.0.2.1",
+            "sequence": 7, "time_firstbyte": 1.5e-05, "response_size": "12x", **more,
+        })
+
+    big = 1 << 40  # small keys would be written as 32-bit numbers
+    folders = {10: [(0, request(10)), (0, request(10)), (1, request(20)), (2, '{"dt": "2026')], 11: [(3, request(30, ip=None))]}
+    for hour, records in folders.items():
+        rows = spark.sparkContext.parallelize([(big + i, v) for i, v in records], 1)
+        rows.saveAsSequenceFile(f"{scratch}/logs/webrequest_text/hourly/2026/06/02/{hour}")
+    for start in ("2026-06-02T10:00", "2026-06-02T11:00"):  # the second run leaves the first hour as it is
+        table = jobs.refine_requests(spark, f"{scratch}/logs", f"{scratch}/requests", start, "2026-06-02T12:00")
+    found = sorted((r.key - big, r.deliveries, r.sequence, r.time_firstbyte, r.response_size) for r in table.collect())
+    assert found == [(0, 2, 7, 1.5e-05, None), (1, 1, 7, 1.5e-05, None), (3, 1, 7, 1.5e-05, None)]
+    assert [r.value for r in jobs.quarantined_requests(spark, f"{scratch}/requests").collect()] == ['{"dt": "2026']
+    raw = jobs.import_hourly_folders(spark, f"{scratch}/logs", f"{scratch}/raw", "2026-06-02T10:00", "2026-06-02T12:00")
+    counts_of = [spark_rows(jobs.read_datasets(spark, jobs.page_view_job(spark, log, f"{scratch}/{name}"))) for name, log in (("a", raw), ("b", table))]
+    assert sorted(counts_of[0], key=repr) == sorted(counts_of[1], key=repr)
+    failed = spark.read.parquet(f"{scratch}/b/_quarantine").collect()
+    assert [r.reason for r in failed] == ["null_ip"]
+
+
 def test_page_view_job_rerun_leaves_the_same_output(spark, small_tables, scratch):
     raw = read_table(spark, small_tables, "webrequest_raw")
     out = f"{scratch}/pageviews"

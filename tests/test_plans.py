@@ -9,6 +9,7 @@ import pytest
 
 from viewtally.operators import pageviews as pv
 from viewtally.plans import jobs, requests, revisions, sites
+from viewtally.schemas import END_OF_VALUE
 from viewtally.sources.tables import read_table
 from viewtally.sources.weblogs import hourly_range
 
@@ -53,6 +54,11 @@ def test_reports_decode_once(spark, small_tables):
         assert plan_text(df).count("from_json(") == 1
 
 
+def test_each_record_is_tested_once_for_being_one_object(spark, small_tables):
+    # The plan names the test's inputs and its outcome, not one copy for every field that is used.
+    assert plan_text(requests.views_by_all(spark, small_tables)).count(END_OF_VALUE) <= 3
+
+
 def test_site_lists_read_the_log_once(spark, small_tables):
     assert plan_text(sites.top_sites(spark, small_tables)).count("FileScan parquet") == 1
 

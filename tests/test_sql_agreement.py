@@ -36,6 +36,13 @@ CASES = {
     "project_short_name": (requests.project_short_name, requests_sql.PROJECT_SHORT_NAME_SQL),
     "trending_articles": (requests.trending_articles, requests_sql.TRENDING_ARTICLES_SQL),
     "trailing_day_scan": (requests.trailing_day_scan, requests_sql.TRAILING_DAY_SCAN_SQL),
+    "reader_sessions": (requests.reader_sessions, requests_sql.READER_SESSIONS_SQL),
+    "article_clickstream": (requests.article_clickstream, requests_sql.ARTICLE_CLICKSTREAM_SQL),
+    "hourly_service_report": (requests.hourly_service_report, quality_sql.HOURLY_SERVICE_REPORT_SQL),
+    "current_text_authors": (revisions.current_text_authors, revisions_sql.CURRENT_TEXT_AUTHORS_SQL),
+    "identity_reverts": (revisions.identity_reverts, revisions_sql.IDENTITY_REVERTS_SQL),
+    "page_growth": (revisions.page_growth, revisions_sql.PAGE_GROWTH_SQL),
+    "article_views_and_edits": (revisions.article_views_and_edits, revisions_sql.ARTICLE_VIEWS_AND_EDITS_SQL),
     "site_extract": (sites.site_extract, sites_sql.SITE_EXTRACT_SQL),
     "user_agent_extract": (sites.user_agent_extract, sites_sql.USER_AGENT_EXTRACT_SQL),
     "site_totals": (sites.site_totals, sites_sql.SITE_TOTALS_SQL),

@@ -85,7 +85,15 @@ def valid_dt(dt: Column | str) -> Column:
 
 
 def hour_bucket(dt: Column | str) -> Column:
-    """Whole hours since 1970-01-01 00:00 UTC of a ``dt`` text, truncated toward zero.
+    """Whole hours since 1970-01-01 00:00 UTC of a ``dt`` text, null where ``epoch_millis`` is.
+
+    Integral division truncates toward zero, so half an hour before the epoch is hour 0.
+    """
+    return (epoch_millis(dt) / F.lit(_MS_PER_HOUR)).cast("long")
+
+
+def epoch_millis(dt: Column | str) -> Column:
+    """Milliseconds since 1970-01-01 00:00 UTC of a ``dt`` text.
 
     The text is read field by field, so the session time zone plays no part. A text of another
     shape, an impossible date or time, or null gives null. One pattern test checks the shape;
@@ -111,9 +119,18 @@ def hour_bucket(dt: Column | str) -> Column:
         + ss.cast("long") * F.lit(1_000)
         + ms.cast("long")
     )
-    # Integral division truncates toward zero, so half an hour before the epoch is hour 0.
-    hours = (millis / F.lit(_MS_PER_HOUR)).cast("long")
-    return F.when(shaped & day.isNotNull() & in_range, hours)
+    return F.when(shaped & day.isNotNull() & in_range, millis)
+
+
+def plain_number(text: Column | str) -> Column:
+    """A decimal number, with or without exponent, as a double; null for any other text."""
+    shaped = _col(text).rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z")
+    return F.when(shaped, _col(text).try_cast("double"))
+
+
+def whole_number(text: Column | str) -> Column:
+    """A number of digits alone that fits 64 bits; null for any other text."""
+    return F.when(_col(text).rlike(r"^[0-9]+\z"), _col(text).try_cast("long"))
 
 
 def dir_hour(year: Column | str = "year", month: Column | str = "month",

@@ -297,16 +297,19 @@ def views_and_failures(raw: DataFrame) -> DataFrame:
     dir_day, dir_hour`` and its ``reason``, plus a
     row id so that it stays a group of its own. One aggregate then serves both outputs, so the
     log is read and parsed a single time: rows with a null ``reason`` and an ``hour`` are the
-    counts in ``views``, rows with a ``reason`` are the quarantine, one row each. Requests that
+    counts in ``views``, rows with a ``reason`` are the quarantine, one row each. ``raw`` may also be a
+    table of refined requests, whose every delivery counts. Requests that
     neither count nor fail (auto-login paths) make up one more group whose keys are all null.
 
     Nothing is filtered before the aggregate on purpose: both outputs come from the same
     groups, and the extra group costs one hash entry per task. Readers of the result pick the
     rows they need.
     """
-    from viewtally.sources.weblogs import DIRECTORY_COLUMNS, failure_reason, parse_requests
+    from viewtally.sources.weblogs import DIRECTORY_COLUMNS, failure_reason, parse_refined, parse_requests
 
-    parsed = parse_requests(raw).withColumn("reason", failure_reason())
+    refined = "deliveries" in raw.columns
+    parsed = (parse_refined if refined else parse_requests)(raw).withColumn("reason", failure_reason())
+    views = F.sum("deliveries") if refined else F.count(F.lit(1))
     r = F.col("request")
     counted = F.col("reason").isNull() & ~r["uri_path"].startswith(AUTO_LOGIN_PREFIX)
     failed = F.col("reason").isNotNull()
@@ -324,6 +327,6 @@ def views_and_failures(raw: DataFrame) -> DataFrame:
     ]
     return (
         parsed.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("views"))
+        .agg(views.alias("views"))
         .drop("_row")
     )

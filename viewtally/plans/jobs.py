@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from viewtally.operators import pageviews as pv
 from viewtally.operators import revisions as rv
+from viewtally.schemas import REQUEST_FIELDS
 from viewtally.session import run_folder
 from viewtally.sources import counts
 from viewtally.sources.avro import read_avro, write_avro
@@ -26,12 +27,12 @@ from viewtally.sources.tables import read_table
 from viewtally.sources.tsv import read_lines, write_tsv
 from viewtally.sources.weblogs import (
     DIRECTORY_COLUMNS,
+    SOURCES,
     TEXT_SOURCE,
     directory_number,
-    hourly_directories,
     hourly_range,
-    hours_in_range,
-    read_sequence_files,
+    read_hourly_folders,
+    refine_records,
     web_requests,
 )
 
@@ -116,18 +117,40 @@ def import_hourly_folders(spark: SparkSession, root: str, table: str, start, end
     The table is Parquet, partitioned by source and hour, and an hour imported again replaces
     itself. Returns the table, as ``page_view_job`` and the reports read it.
     """
-    hours = []
-    for hour, folder in zip(hours_in_range(start, end), hourly_directories(root, source, start, end), strict=True):
-        rows = read_sequence_files(spark, folder, missing="skip")
-        filed = {"webrequest_source": source, **{c: getattr(hour, c) for c in DIRECTORY_COLUMNS}}
-        hours.append(rows.withColumns({name: F.lit(value) for name, value in filed.items()}))
-    imported = reduce(DataFrame.unionByName, hours)
+    imported = read_hourly_folders(spark, root, start, end, [source])
     imported.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "webrequest_source", *DIRECTORY_COLUMNS
     ).parquet(table)
     return spark.read.parquet(table)
 
 
+def refine_requests(spark: SparkSession, log_root: str, table: str, start, end, sources=SOURCES) -> DataFrame:
+    """Store the hourly SequenceFile folders of a range as a typed request table without repeated deliveries.
+
+    The table is Parquet, stored by source and directory hour. A rerun replaces the hours of its range that
+    have records, and no others. Records that do not decode lie in the same folders, so that an hour is
+    always replaced with its quarantine; ``quarantined_requests`` reads those. Returns the whole table as
+    reports and ``page_view_job`` read it.
+    """
+    refined = refine_records(read_hourly_folders(spark, log_root, start, end, sources))
+    refined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "webrequest_source", *DIRECTORY_COLUMNS
+    ).parquet(table)
+    return refined_requests(spark, table)
+
+
+def refined_requests(spark: SparkSession, table: str) -> DataFrame:
+    """The distinct requests in a table that ``refine_requests`` wrote, each with its ``deliveries``."""
+    stored = spark.read.parquet(table).where(F.col("undecoded").isNull())
+    return stored.select("webrequest_source", *DIRECTORY_COLUMNS, "key", "deliveries", *REQUEST_FIELDS)
+
+
+def quarantined_requests(spark: SparkSession, table: str) -> DataFrame:
+    """The distinct records in the same table whose ``value`` is not one JSON object."""
+    stored = spark.read.parquet(table).where(F.col("undecoded").isNotNull())
+    return stored.select("webrequest_source", *DIRECTORY_COLUMNS, "key", "deliveries", F.col("undecoded").alias("value"))
+
+
 def page_view_report(spark: SparkSession, tables_dir: str, out_directory: str | None = None,
                      start=None, end=None) -> DataFrame:
     """Run the page-view job over the tables folder and return what it wrote."""

@@ -17,7 +17,10 @@ decoded AS (
     SELECT webrequest_source, key, year, month, day, {_DIR_HOUR} AS dir_hour,
         json_extract_string(value, '$.dt') AS dt,
         json_extract_string(value, '$.hostname') AS hostname,
-        json_extract_string(value, '$.sequence') AS sequence
+        json_extract_string(value, '$.sequence') AS sequence,
+        json_extract_string(value, '$.http_status') AS http_status,
+        json_extract_string(value, '$.cache_status') AS cache_status,
+        TRY_CAST(json_extract_string(value, '$.time_firstbyte') AS DOUBLE) AS firstbyte
     FROM objects WHERE is_object
 ),
 timed AS (
@@ -118,3 +121,38 @@ SELECT a.run_day, a.hour,
         SELECT (run_day, hour, article, project, language) FROM earlier)) AS new_keys
 FROM added a LEFT JOIN before b USING (run_day, hour) GROUP BY a.run_day, a.hour
 """
+
+HOURLY_SERVICE_REPORT_SQL = _ALL_DECODED + """
+SELECT webrequest_source, event_hour AS hour, count(*) AS requests,
+    count(*) FILTER (regexp_full_match(http_status, '5[0-9][0-9]')) AS server_errors,
+    count(*) FILTER (starts_with(cache_status, 'hit')) AS cache_hits,
+    quantile_disc(firstbyte, 0.5) AS median_firstbyte,
+    quantile_disc(firstbyte, 0.99) AS p99_firstbyte
+FROM timed WHERE event_hour IS NOT NULL GROUP BY ALL
+"""
+
+_TEXT_FIELDS = ("cache_status http_status response_size http_method uri_host uri_path uri_query content_type referer "
+                "x_forwarded_for user_agent accept_language x_analytics").split()
+
+REFINED_REQUESTS_SQL = f"""
+WITH records AS (
+    SELECT webrequest_source, year, month, day, hour, key, value, count(*) AS deliveries FROM webrequest_raw GROUP BY ALL
+),
+objects AS (
+    SELECT * FROM records
+    WHERE coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false)
+)
+SELECT webrequest_source, year, month, day, hour, key, deliveries,
+    json_extract_string(value, '$.hostname') AS hostname,
+    CASE WHEN regexp_full_match(json_extract_string(value, '$.sequence'), '[0-9]+')
+        THEN TRY_CAST(json_extract_string(value, '$.sequence') AS BIGINT) END AS sequence,
+    json_extract_string(value, '$.dt') AS dt,
+    TRY_CAST(json_extract_string(value, '$.time_firstbyte') AS DOUBLE) AS time_firstbyte,
+    json_extract_string(value, '$.ip') AS ip,
+    {", ".join(
+        f"CASE WHEN regexp_full_match(json_extract_string(value, '$.{name}'), '[0-9]+') "
+        f"THEN TRY_CAST(json_extract_string(value, '$.{name}') AS BIGINT) END AS {name}"
+        if name == "response_size" else f"json_extract_string(value, '$.{name}') AS {name}" for name in _TEXT_FIELDS
+    )}
+FROM objects
+"""

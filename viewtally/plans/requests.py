@@ -18,7 +18,7 @@ from viewtally.functions.requests import (
     is_internal_address,
 )
 from viewtally.operators import pageviews as pv
-from viewtally.operators import rankings
+from viewtally.operators import rankings, readership
 from viewtally.sources.counts import hourly_views
 from viewtally.sources.tables import read_table
 from viewtally.sources.weblogs import (
@@ -204,3 +204,16 @@ def hourly_views_rollup(spark, tables_dir, table_root=None):
     ``table_root`` names the folder of merged runs if it is not the one beside the table.
     """
     return pv.stored_count_rollup(hourly_views(spark, tables_dir, table_root))
+
+
+def reader_sessions(spark, tables_dir):
+    return readership.reader_sessions(views_of(spark, tables_dir))
+
+
+def article_clickstream(spark, tables_dir):
+    return readership.article_clickstream(views_of(spark, tables_dir))
+
+
+def hourly_service_report(spark, tables_dir):
+    """Traffic, errors, cache hits and response times of every source."""
+    return readership.hourly_service_report(raw_log(spark, tables_dir))

@@ -31,7 +31,9 @@ decoded AS (
         json_extract_string(value, '$.ip') AS ip,
         json_extract_string(value, '$.x_forwarded_for') AS x_forwarded_for,
         json_extract_string(value, '$.uri_host') AS uri_host,
-        json_extract_string(value, '$.uri_path') AS uri_path
+        json_extract_string(value, '$.uri_path') AS uri_path,
+        json_extract_string(value, '$.referer') AS referer,
+        json_extract_string(value, '$.user_agent') AS user_agent
     FROM objects WHERE is_object
 ),
 timed AS (
@@ -346,3 +348,32 @@ SELECT 'month', CAST(date_trunc('month', period) AS DATE), article, project, lan
        CAST(sum(views) AS BIGINT)
 FROM daily GROUP BY ALL
 """
+
+READER_SESSIONS_SQL = DECODED_VIEWS + """
+, timed_views AS (
+    SELECT ip, user_agent, article, epoch_ms(CAST(replace(dt, 'T', ' ') AS TIMESTAMP)) AS ms
+    FROM views WHERE dt_hour IS NOT NULL
+),
+marked AS (
+    SELECT *, CASE WHEN ms - lag(ms) OVER w <= 1800000 THEN 0 ELSE 1 END AS begins
+    FROM timed_views WINDOW w AS (PARTITION BY ip, user_agent ORDER BY ms)
+),
+numbered AS (
+    SELECT *, sum(begins) OVER (PARTITION BY ip, user_agent ORDER BY ms RANGE UNBOUNDED PRECEDING) AS session FROM marked
+)
+SELECT ip, user_agent, min(ms) AS start_ms, max(ms) AS end_ms, count(*) AS page_views, count(DISTINCT article) AS articles
+FROM numbered GROUP BY ip, user_agent, session
+"""
+
+ARTICLE_CLICKSTREAM_SQL = DECODED_VIEWS + r"""
+, paths AS (
+    SELECT *, CASE WHEN starts_with(referer, 'http://' || uri_host || '/wiki/') THEN substr(referer, 8 + length(uri_host))
+        WHEN starts_with(referer, 'https://' || uri_host || '/wiki/') THEN substr(referer, 9 + length(uri_host)) END AS path
+    FROM views WHERE NOT contains(article, '%') AND starts_with(article, '/wiki/')
+)
+SELECT project, language,
+    CASE WHEN coalesce(referer, '') IN ('', '-') THEN 'none' WHEN path IS NULL THEN 'other'
+         ELSE regexp_extract(path, '^[^?#]*') END AS source_article,
+    article, count(*) AS views
+FROM paths GROUP BY ALL
+"""

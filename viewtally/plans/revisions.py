@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from viewtally.functions.revisions import revision_lines
+from viewtally.operators import histories
 from viewtally.operators import revisions as rv
 from viewtally.sources.tables import read_table
 
@@ -60,6 +61,26 @@ def revision_reconstruct(spark, tables_dir):
     return rv.revision_reconstruct(revisions_of(spark, tables_dir))
 
 
+def current_text_authors(spark, tables_dir):
+    return histories.current_text_authors(revisions_of(spark, tables_dir))
+
+
+def identity_reverts(spark, tables_dir):
+    """Reverts in the table of disputed pages."""
+    return histories.identity_reverts(read_table(spark, tables_dir, "disputed_revisions"))
+
+
+def page_growth(spark, tables_dir):
+    return histories.page_growth(revisions_of(spark, tables_dir))
+
+
+def article_views_and_edits(spark, tables_dir):
+    """Readership from the request log beside the edit history of each article."""
+    from viewtally.plans.requests import views_by_title
+
+    return histories.article_views_and_edits(revisions_of(spark, tables_dir), views_by_title(spark, tables_dir))
+
+
 def revision_diffs_from_avro(spark, in_path, out_path, page_ids=None):
     """Diff the revisions stored as Avro under ``in_path`` into Avro files at ``out_path``, with
     the input schema, and return what was written."""

@@ -43,6 +43,13 @@ RAW_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# The same records with the source and the hour of the folder they were filed under.
+FILED_LOG_SCHEMA = T.StructType(
+    RAW_LOG_SCHEMA.fields
+    + [T.StructField("webrequest_source", T.StringType(), True)]
+    + [T.StructField(name, T.IntegerType(), True) for name in ("year", "month", "day", "hour")]
+)
+
 REVISION_SCHEMA = T.StructType(
     [
         T.StructField("page_id", T.LongType(), True),

@@ -19,8 +19,10 @@ from viewtally.functions.requests import (
     dir_hour,
     hour_bucket,
     is_internal_address,
+    plain_number,
+    whole_number,
 )
-from viewtally.schemas import END_FIELD, END_OF_VALUE, RAW_LOG_SCHEMA, REQUEST_DECODE_SCHEMA, REQUEST_FIELDS
+from viewtally.schemas import END_FIELD, END_OF_VALUE, FILED_LOG_SCHEMA, RAW_LOG_SCHEMA, REQUEST_DECODE_SCHEMA, REQUEST_FIELDS
 
 TEXT_SOURCE = "webrequest_text"
 SOURCES = ("webrequest_text", "webrequest_mobile", "webrequest_upload", "webrequest_bits")
@@ -153,6 +155,42 @@ def read_sequence_files(
     return spark.createDataFrame(rdd, RAW_LOG_SCHEMA)
 
 
+def read_hourly_folders(spark: SparkSession, root: str, start, end, sources: Sequence[str] = SOURCES) -> DataFrame:
+    """The raw log in SequenceFile folders ``<root>/<source>/hourly/yyyy/MM/dd/HH`` of a range of hours.
+
+    Each record comes with the source and the hour of its folder. Folders that do not exist are left out.
+    """
+    sc, parts = spark.sparkContext, []
+    for source in sources:
+        for hour, folder in zip(hours_in_range(start, end), hourly_directories(root, source, start, end), strict=True):
+            if existing_paths(spark, [folder]):
+                filed = (source, hour.year, hour.month, hour.day, hour.hour)
+                parts.append(sc.sequenceFile(folder).map(lambda record, filed=filed: (*record, *filed)))
+    return spark.createDataFrame(sc.union(parts) if parts else [], FILED_LOG_SCHEMA)
+
+
+def refine_records(raw: DataFrame) -> DataFrame:
+    """Each distinct raw record once, typed, with ``deliveries``, the number of its rows.
+
+    ``sequence`` and ``response_size`` are whole numbers and ``time_firstbyte`` is a number, null where the text
+    is none. A value that is not one JSON object is kept in ``undecoded``, which is null for all others.
+    """
+    filed = ["webrequest_source", *DIRECTORY_COLUMNS]
+    parsed = parse_requests(raw.groupBy(*filed, "key", "value").agg(F.count("*").alias("deliveries")))
+    typed = {"sequence": whole_number, "response_size": whole_number, "time_firstbyte": plain_number}
+    fields = [typed[name](f"request.{name}").alias(name) if name in typed else f"request.{name}" for name in REQUEST_FIELDS]
+    return parsed.select(*filed, "key", "deliveries", *fields, F.when(F.col("bad_json"), F.col("value")).alias("undecoded"))
+
+
+def parse_refined(refined: DataFrame) -> DataFrame:
+    """Refined requests in the form of ``parse_requests``, with their ``deliveries``; ``value`` is written anew."""
+    request = F.struct(*[F.col(name).cast("string").alias(name) for name in REQUEST_FIELDS])
+    return refined.select(
+        "key", "webrequest_source", *DIRECTORY_COLUMNS, "deliveries",
+        request.alias("request"), F.to_json(request).alias("value"), F.lit(False).alias("bad_json"),
+    )
+
+
 def parse_requests(raw: DataFrame) -> DataFrame:
     """Add ``request``, the value decoded with the fixed schema, and ``bad_json``.
 

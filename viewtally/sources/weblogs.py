@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from viewtally.schemas import END_FIELD, END_OF_VALUE, FILED_LOG_SCHEMA, RAW_LOG
 
 TEXT_SOURCE = "webrequest_text"
 SOURCES = ("webrequest_text", "webrequest_mobile", "webrequest_upload", "webrequest_bits")
+#: Hourly folders opened side by side.
+OPENED_AT_ONCE = 16
 DIRECTORY_COLUMNS = ["year", "month", "day", "hour"]
 
 # Reasons a record would stop the original page-view job, in the order they are checked.
@@ -160,12 +163,20 @@ def read_hourly_folders(spark: SparkSession, root: str, start, end, sources: Seq
 
     Each record comes with the source and the hour of its folder. Folders that do not exist are left out.
     """
-    sc, parts = spark.sparkContext, []
-    for source in sources:
-        for hour, folder in zip(hours_in_range(start, end), hourly_directories(root, source, start, end), strict=True):
-            if existing_paths(spark, [folder]):
-                filed = (source, hour.year, hour.month, hour.day, hour.hour)
-                parts.append(sc.sequenceFile(folder).map(lambda record, filed=filed: (*record, *filed)))
+    sc = spark.sparkContext
+    filed = [
+        (folder, (source, hour.year, hour.month, hour.day, hour.hour))
+        for source in sources
+        for hour, folder in zip(hours_in_range(start, end), hourly_directories(root, source, start, end), strict=True)
+    ]
+
+    def records(folder: str, directory: tuple):
+        if existing_paths(spark, [folder]):
+            return sc.sequenceFile(folder, minSplits=1).map(lambda record: (*record, *directory))
+
+    # Opening a folder looks at its first record, which is a small job of its own; they run side by side.
+    with ThreadPoolExecutor(max_workers=OPENED_AT_ONCE) as pool:
+        parts = [part for part in pool.map(lambda pair: records(*pair), filed) if part is not None]
     return spark.createDataFrame(sc.union(parts) if parts else [], FILED_LOG_SCHEMA)
 
 

@@ -44,3 +44,9 @@ def test_missing_and_repeated_ids_and_no_rows(spark):
     found = compare_edited(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((str(r.doc_id), r.edited) for r in found) == [("1", "efgi"), ("1", "efgi"), ("2", "ijke"), ("None", "abc")]
     assert compare_edited(spark.createDataFrame([], SCHEMA)).agg(F.count("*")).first()[0] == 0
+
+
+def test_lanes_are_hashed_apart(spark):
+    lanes = with_fingerprint(spark.createDataFrame([("a paragraph",)], "text string")).first().lanes
+    hashed = spark.sql("SELECT transform(sequence(0, 7), i -> xxhash64(i, 'a paragraph') & 4294967295L)").first()[0]
+    assert lanes[:8] == hashed and len(set(hashed)) == 8

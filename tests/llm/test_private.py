@@ -127,3 +127,10 @@ def test_tagger_adds_looser_forms_and_spares_clean_texts(spark):
     ]
     assert find_private(docs.limit(0), tagger).collect() == []
     assert train_tagger(docs.where("doc_id = 4")) is None
+
+
+def test_numbers_that_the_pattern_runs_past_can_be_tagged():
+    text = "call +1 (234) 555-0199 4111 1111 1111 1111 now"  # made up: the phone pattern runs on into the card
+    assert pattern_spans(text) == []
+    assert plausible(text, (5, 3, 22)) and plausible(text, (23, 2, 42))
+    assert not plausible(text, (5, 3, 42)) and not plausible(text, (5, 3, 20))

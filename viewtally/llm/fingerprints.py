@@ -28,9 +28,10 @@ def fingerprint(text: str) -> Column:
     """The lanes of the text in column ``text``; a null text has those of an empty one."""
     whole = f"coalesce({text}, '')"
     paragraphs = f"filter(split({whole}, '\\n'), p -> p <> '')"
+    # The lane comes first: it seeds the hash of the text, so texts that collide in one lane differ in others.
     # Each sum adds up numbers below 2**33, so it stays exact until it is reduced.
     exact = ", ".join(
-        f"aggregate({paragraphs}, 0L, (sum, p) -> sum + (xxhash64(p, {lane}) & 4294967295L), sum -> sum & 4294967295L)"
+        f"aggregate({paragraphs}, 0L, (sum, p) -> sum + (xxhash64({lane}, p) & 4294967295L), sum -> sum & 4294967295L)"
         for lane in range(EXACT_LANES)
     )
     sentences = f"filter(split({whole}, r'{SENTENCES}'), s -> length(s) > 1)"

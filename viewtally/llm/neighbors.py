@@ -110,7 +110,10 @@ def above_cutoff(row: dict) -> dict:
 
 
 def completed(row: dict, most: int) -> pa.RecordBatch:
-    """The ``most`` best whole scores of each query among the listed pairs of a block."""
+    """The ``most`` best whole scores of each query among the listed pairs of a block.
+
+    Those below the query's cutoff, where there is one, are left out.
+    """
     query_ids, ids = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
     query_parts, parts = components(row["query_parts"], query_ids), components(row["parts"], ids)
     queries, places = np.frombuffer(row["queries"], np.int32), np.frombuffer(row["vectors"], np.int32)
@@ -118,6 +121,9 @@ def completed(row: dict, most: int) -> pa.RecordBatch:
     for at in range(0, len(scores), 1 << 16):
         now = slice(at, at + (1 << 16))
         scores[now] += np.einsum("ij,ij->i", query_parts[queries[now]], parts[places[now]])
+    if "cutoffs" in row:
+        good = scores >= np.frombuffer(row["cutoffs"])[queries]
+        queries, places, scores = queries[good], places[good], scores[good]
     order = np.lexsort((places, -scores, queries))
     rank = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
     order = order[rank < most]
@@ -168,20 +174,20 @@ def top_products(rows: DataFrame, queries: DataFrame, k: int = 20, scale: int =
         schema = pa.schema([(n, pa.int64()) for n in ("half", "query_block", "block")] + [(n, pa.binary()) for n in ("queries", "vectors", "scores")])
         return meet(asking).mapInArrow(each, f"half long, query_block long, block long, {PAIRS}")
 
-    def complete(lists: DataFrame) -> DataFrame:
+    def complete(lists: DataFrame, asking: DataFrame) -> DataFrame:
         def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for place in range(batch.num_rows):
                     yield completed(batch.slice(place, 1).to_pylist()[0], k)
 
         other = lists.withColumn("half", 1 - F.col("half"))
-        return meet(query_blocks).join(other, ["half", "query_block", "block"]).mapInArrow(
+        return meet(asking).join(other, ["half", "query_block", "block"]).mapInArrow(
             each, "query_block long, query long, query_id long, block long, place long, vec_id long, score double"
         ).dropDuplicates(["query_block", "query", "block", "place"])
 
     each_block = max(1, -(-2 * k // count))
     ranks = Window.partitionBy("query_block", "query").orderBy(F.desc("score"), "vec_id", "block", "place")
-    first = complete(listed(query_blocks, lambda row: best_of_block(row, each_block)))
+    first = complete(listed(query_blocks, lambda row: best_of_block(row, each_block)), query_blocks)
     kth = first.withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") == k)
     by_block = kth.groupBy("query_block").agg(F.collect_list(F.struct("query", "score")).alias("kth"))
 
@@ -198,7 +204,8 @@ def top_products(rows: DataFrame, queries: DataFrame, k: int = 20, scale: int =
     with_limits = query_blocks.join(by_block, "query_block", "left").select("half", "query_block", "query_ids", "query_parts", "kth").mapInArrow(
         with_cutoffs, "half long, query_block long, query_ids binary, query_parts binary, cutoffs binary"
     )
-    best = complete(listed(stored(with_limits, "cutoffs"), above_cutoff))
+    limited = stored(with_limits, "cutoffs")
+    best = complete(listed(limited, above_cutoff), limited)
     return (
         best.withColumn("rank", F.row_number().over(ranks))
         .where(F.col("rank") <= k)

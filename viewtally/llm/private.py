@@ -219,7 +219,7 @@ def plausible(text: str, span: Span) -> bool:
     if kind == 0:
         return re.fullmatch(r"[\w.%+-]+ ?@ ?[\w-]+(\.[\w-]+)+", found) is not None
     if kind == 3:
-        return local_phone(found)
+        return local_phone(found) or PHONE.fullmatch(found) is not None and fits(kind, found)
     return re.fullmatch(r"[0-9][ .0-9-]+[0-9]", found) is not None and fits(kind, found) and (kind == 2 or found.count(".") == 3)
 
 

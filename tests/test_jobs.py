@@ -139,6 +139,20 @@ def test_page_view_job_rerun_leaves_the_same_output(spark, small_tables, scratch
     assert sorted(folders) == ["by_all", "by_article", "by_language", "by_project", "by_weird_utf8"]
 
 
+def test_a_failing_run_leaves_the_old_datasets(spark, scratch):
+    # Made-up requests; the second run has a path with a tab, which tab-separated text cannot carry.
+    def log(path):
+        request = {"dt": "2026-06-02T10:00:00", "uri_path": path, "uri_host": "en.wikipedia.org", "ip": "192.0.2.1"}
+        row = (1, json.dumps(request), "webrequest_text", 2026, 6, 2, 10)
+        return spark.createDataFrame([row], "key long, value string, webrequest_source string, year int, month int, day int, hour int")
+
+    folders = jobs.page_view_job(spark, log("/wiki/A"), f"{scratch}/out")
+    before = sorted(spark_rows(jobs.read_datasets(spark, folders)), key=repr)
+    with pytest.raises(Exception, match="tab or line break"):
+        jobs.page_view_job(spark, log("/wiki/A\tB"), f"{scratch}/out")
+    assert sorted(spark_rows(jobs.read_datasets(spark, folders)), key=repr) == before
+
+
 def test_tsv_lines_and_a_field_with_a_tab(spark, scratch):
     good = _counts(spark, [(7, "/wiki/Ünïcode title", "wikipedia", "", 12)])
     write_tsv(good, f"{scratch}/good")

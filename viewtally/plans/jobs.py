@@ -85,17 +85,26 @@ def page_view_job(
     """Write the five datasets as tab-separated folders under ``out_directory``.
 
     Each folder is replaced as a whole, and the quarantined records go to ``_quarantine`` as
-    Parquet. A restart rewrites the same folders from the same input, so nothing is counted
-    twice. Returns the dataset folders by name.
+    Parquet. All of it is first written below the checkpoint folder, and the old output is replaced only
+    once that is complete: a run that fails on its input leaves the old datasets as they were. A restart
+    rewrites the same folders from the same input, so nothing is counted twice. Returns the dataset
+    folders by name.
     """
     datasets, bad = count_page_views(spark, raw, start, end)
-    out = out_directory.rstrip("/")
-    folders = {name: f"{out}/{name}" for name in datasets}
-    writes = {"_quarantine": lambda: bad.write.mode("overwrite").parquet(f"{out}/_quarantine")}
+    out, staged = out_directory.rstrip("/"), run_folder(spark, "page_view_datasets")
+    writes = {"_quarantine": lambda: bad.write.parquet(f"{staged}/_quarantine")}
     for name, df in datasets.items():
-        writes[name] = partial(write_tsv, df, folders[name], pv.DATASETS[name] + ["views"])
+        writes[name] = partial(write_tsv, df, f"{staged}/{name}", pv.DATASETS[name] + ["views"])
     _write_all(writes)
-    return folders
+
+    def publish(name: str) -> None:
+        if name == "_quarantine":
+            spark.read.schema(bad.schema).parquet(f"{staged}/{name}").write.mode("overwrite").parquet(f"{out}/{name}")
+        else:
+            spark.read.text(f"{staged}/{name}").write.mode("overwrite").text(f"{out}/{name}")
+
+    _write_all({name: partial(publish, name) for name in writes})
+    return {name: f"{out}/{name}" for name in datasets}
 
 
 def read_datasets(spark: SparkSession, folders: dict[str, str]) -> DataFrame:

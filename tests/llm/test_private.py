@@ -11,7 +11,7 @@ import re
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from viewtally.llm.private import WINDOW, draw_windows, find_private, loosened, mask_private, pattern_spans, plausible, tagged_spans, train_tagger
+from viewtally.llm.private import WINDOW, draw_windows, find_private, loosened, mask_private, pattern_spans, plausible, run_together, tagged_spans, train_tagger
 from viewtally.llm.tagger import Tagger
 
 PLAIN = [
@@ -134,3 +134,10 @@ def test_numbers_that_the_pattern_runs_past_can_be_tagged():
     assert pattern_spans(text) == []
     assert plausible(text, (5, 3, 22)) and plausible(text, (23, 2, 42))
     assert not plausible(text, (5, 3, 42)) and not plausible(text, (5, 3, 20))
+
+
+def test_numbers_run_together_keep_their_own_spans():
+    text = "a +1 (234) 555-0199 b x@y.de"
+    joined, spans = run_together(text, pattern_spans(text))
+    assert joined == "a +1 (234) 555-0199 (234) 555-0199 b x@y.de"
+    assert [joined[start:end] for start, _, end in spans] == ["+1 (234) 555-0199", "(234) 555-0199", "x@y.de"]

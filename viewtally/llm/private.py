@@ -130,6 +130,24 @@ def loosened(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
     return "".join([*parts, text[at:]]), moved
 
 
+def run_together(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
+    """The text with every phone number followed by another number, on which the pattern would run on."""
+    parts, moved, at, size = [], [], 0, 0
+    for start, kind, end in spans:
+        if start < at:
+            continue
+        size += end - at
+        moved.append((size - end + start, kind, size))
+        parts.append(text[at:end])
+        at = end
+        if kind == 3:
+            short = COUNTRY_CODE.sub("", text[start:end], count=1)
+            parts += [" ", short]
+            moved.append((size + 1, kind, size + 1 + len(short)))
+            size += 1 + len(short)
+    return "".join([*parts, text[at:]]), moved
+
+
 def draw_windows(windows: np.ndarray) -> np.ndarray:
     """Some distinct rows of ``windows``, each the characters of a window and then their labels.
 
@@ -153,7 +171,9 @@ def window_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def train_tagger(docs: DataFrame) -> Tagger | None:
     """A tagger from labelled windows of ``docs``; None if the texts hold no span.
 
-    Labels come from ``pattern_spans`` on the texts as they are and with their spans loosened.
+    Labels come from ``pattern_spans`` on the texts as they are, with their spans loosened and with phone
+    numbers run together with others. Texts in which the phone pattern ran on too far are left out, as
+    their labels may be wrong.
     ``draw_windows`` chooses the windows, so neither copies nor numbers that are no personal data
     crowd out a kind of span.
     """
@@ -164,7 +184,9 @@ def train_tagger(docs: DataFrame) -> Tagger | None:
             found = [drawn]
             for text in texts_with_signs(batch.column("text")).values():
                 spans = pattern_spans(text)
-                for own, own_spans in [(text, spans), loosened(text, spans)] if spans else [(text, spans)]:
+                unclear = any(not fits(3, m.group()) for m in PHONE.finditer(text))
+                variants = [loosened(text, spans), run_together(text, spans)] if spans else []
+                for own, own_spans in [(text, spans), *variants] if not unclear else []:
                     starts, codes = window_codes(own)
                     labels = span_labels(len(own), own_spans)[starts[:, None] + np.arange(WINDOW)]
                     found.append(np.concatenate([codes, labels], axis=1).astype(np.uint8))

@@ -276,14 +276,14 @@ def page_edit_summary(revisions: DataFrame) -> DataFrame:
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """The last revision of each page in page order, found by one partial and final aggregate.
 
-    Struct comparison puts a null field first, the same as the page order's null-first text,
-    so the largest ordering key is the last row.
+    Struct comparison puts a null field first, the same as the page order's null-first text, so
+    the largest row is the last one. Each task sends on one row per page, so the texts of older
+    revisions are never shuffled, as they would be if the last ones were joined back.
     """
-    order_key = F.struct("timestamp", "revision_id", "text")
-    row = F.struct("revision_id", "timestamp", "contributor_name", "text")
+    row = F.struct("timestamp", "revision_id", "text", "contributor_name")
     return (
         revisions.groupBy("page_id")
-        .agg(F.max_by(row, order_key).alias("r"))
+        .agg(F.max(row).alias("r"))
         .select("page_id", "r.revision_id", "r.timestamp", "r.contributor_name", "r.text")
     )
 

@@ -25,6 +25,7 @@ from viewtally.llm import (
     tokens,
     toxicity,
 )
+from viewtally.session import run_folder
 from viewtally.sources.tables import read_table
 
 #: Tokens that fit into one training sequence.
@@ -134,16 +135,14 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's shard and place in a full shuffle of the corpus into 40 shards."""
-    records = read_table(spark, tables_dir, "documents").select(
+    """Each document's shard and place there, from a full shuffle of the corpus written as 40 shards."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    folder = run_folder(spark, "shards")
+    sharding.write_shards(docs, folder, "doc_id")
+    return spark.read.schema("doc_id long, text string, slot long, shard int").parquet(folder).select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-    )
-    return sharding.shuffle_into_shards(records, "doc_id").select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -79,6 +79,18 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_a_text_without_an_id_connects_others(spark):
+    words = [f"w{i}" for i in range(200)]
+    texts = [words, ["x"] * 6 + words[6:], ["x"] * 6 + words[6:188] + ["y"] * 12]  # only neighbours are near copies
+    sets = [shingles(" ".join(t), 4) for t in texts]
+    near = [(a, b) for b in range(3) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 88 * len(sets[a] | sets[b])]
+    assert near == [(0, 1), (1, 2)]
+    for unnamed in range(3):
+        rows = [(None if i == unnamed else i + 5, " ".join(t), "", "") for i, t in enumerate(texts) for _ in range(1 + 3 * (i == unnamed))]
+        found = similar_documents(spark.createDataFrame(rows, SCHEMA), 4, 88).collect()
+        assert {r.component_id for r in found} == {5 + (unnamed == 0)} and len(found) == 6
+
+
 def test_search_connects_what_all_pairs_connect():
     draw = np.random.default_rng(3)
     sets = []

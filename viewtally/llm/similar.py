@@ -150,17 +150,21 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("text_key"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array([set_keys(s, keys) if len(s) else None for s in sets], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "set_id", "keys"],
+                ["doc_id", "text_key", "n_shingles", "set_id", "keys"],
             )
 
-    texts = docs.select("doc_id", "text")
+    # Finds a text again later. Where two texts share a key, both are looked at.
+    text_key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    texts = docs.select("doc_id", "text", text_key.alias("text_key"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sketches = stored(
-        texts.mapInArrow(sketch, f"doc_id {id_type}, n_shingles long, set_id long, keys array<long>"), "sketches"
+        texts.mapInArrow(sketch, f"doc_id {id_type}, text_key long, n_shingles long, set_id long, keys array<long>"),
+        "sketches",
     )
     links = _links(texts, sketches, width, percent)
     groups = connected_components(links)
@@ -179,10 +183,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 def _links(texts: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between the numbers of different shingle sets."""
     one_each = stored(
-        sketches.where("set_id IS NOT NULL AND doc_id IS NOT NULL")
+        sketches.where("set_id IS NOT NULL")
         .groupBy("set_id")
-        .agg(F.min(F.struct("doc_id", "keys")).alias("first"))
-        .select("set_id", "first.doc_id", "first.keys"),
+        .agg(F.min(F.struct("text_key", "keys")).alias("first"))
+        .select("set_id", "first.text_key", "first.keys"),
         "sets",
     )
     keyed = one_each.select("set_id", F.explode("keys").alias("key"))
@@ -200,7 +204,7 @@ def _links(texts: DataFrame, sketches: DataFrame, width: int, percent: int) -> D
             F.least("block", "other").alias("left"),
             F.greatest("block", "other").alias("right"),
         )
-        .join(one_each.select("set_id", "doc_id"), "set_id")
+        .join(one_each.select("set_id", "text_key"), "set_id")
     )
 
     def search(pool: pa.Table) -> pa.Table:
@@ -211,5 +215,8 @@ def _links(texts: DataFrame, sketches: DataFrame, width: int, percent: int) -> D
         pairs = pairs.reshape(-1, 2)
         return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
-    pooled = texts.join(placed, "doc_id").select("pool", "left", "right", "text")
+    # Any number of rows without an id may hold one text, and so share its key; one of them is enough.
+    unnamed = texts.where("doc_id IS NULL").dropDuplicates(["text"])
+    once = texts.where("doc_id IS NOT NULL").union(unnamed)
+    pooled = once.join(placed, "text_key").select("pool", "left", "right", "text")
     return pooled.groupBy("pool", "left", "right").applyInArrow(search, "a long, b long")

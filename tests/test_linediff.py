@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from viewtally.operators import linediff
+from viewtally.operators import revisions as rv
 
 lines = st.lists(st.sampled_from(["a", "b", "c", "", "a b", "ü"]), max_size=25)
 
@@ -68,3 +70,21 @@ def test_mismatched_blocks_fail():
     except ValueError:
         return
     raise AssertionError("blocks applied to the wrong lines")
+
+
+def test_batches_are_unpacked_in_small_slices():
+    # Made-up pages of a thousand lines each, in one batch; one has no lines.
+    pages = [[f"line {i} of page {page}, padded to some length {'x' * 40}" for i in range(1000)] for page in range(200)]
+    new = [*pages, []]
+    old = [[], *pages]
+    batch = pa.array(old, rv.LINES), pa.array(new, rv.LINES)
+    slices = list(linediff.small_slices(batch))
+    assert len(slices) > 10
+    assert [[row for part in column for row in part] for column in zip(*slices)] == [old, new]
+
+    found = list(rv.line_deltas_udf.func(iter([batch])))
+    assert max(part.nbytes for part in found) < 2 * linediff.SLICE_BYTES
+    deltas = pa.concat_arrays(found)
+    rebuilt = list(rv.apply_deltas_udf.func(iter([(batch[0], deltas)])))
+    assert len(rebuilt) > 10
+    assert pa.concat_arrays(rebuilt).to_pylist() == new

@@ -11,10 +11,11 @@ runs on pieces no larger than one range partition, never on a whole page in one
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark import cloudpickle
 import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +28,20 @@ from viewtally.session import run_folder
 # The line diff ships to Python workers by value, so they need not find this package on disk.
 cloudpickle.register_pickle_by_value(linediff)
 
+# Arrow's names for a list of lines and for ``DELTAS_TYPE``.
+LINES = pa.list_(pa.string())
+DELTAS = pa.list_(
+    pa.struct(
+        [
+            ("kind", pa.string()),
+            ("original_position", pa.int32()),
+            ("original_lines", LINES),
+            ("revised_position", pa.int32()),
+            ("revised_lines", LINES),
+        ]
+    )
+)
+
 REVISION_COLUMNS = [f.name for f in REVISION_SCHEMA.fields]
 
 # The page that the original diff job was fixed to.
@@ -164,10 +179,12 @@ def revision_lines_of(revisions: DataFrame) -> DataFrame:
     return revisions.select("page_id", "revision_id", revision_lines("text").alias("lines"))
 
 
-@F.pandas_udf(DELTAS_TYPE)
-def line_deltas_udf(old: pd.Series, new: pd.Series) -> pd.Series:
-    """Arrow-batched minimal line diff of two line lists per row."""
-    return pd.Series([linediff.line_deltas(a, b) for a, b in zip(old, new)])
+@F.arrow_udf(DELTAS_TYPE)
+def line_deltas_udf(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Minimal line diff of two line lists per row, a small slice of each Arrow batch at a time."""
+    for batch in batches:
+        for old, new in linediff.small_slices(batch):
+            yield pa.array([linediff.line_deltas(a, b) for a, b in zip(old, new)], DELTAS)
 
 
 @F.pandas_udf(T.StructType([T.StructField("deleted", T.IntegerType()), T.StructField("inserted", T.IntegerType())]))
@@ -288,10 +305,12 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def apply_deltas_udf(old: pd.Series, deltas: pd.Series) -> pd.Series:
-    """Arrow-batched application of change blocks to line lists."""
-    return pd.Series([linediff.apply_deltas(a, d) for a, d in zip(old, deltas)])
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def apply_deltas_udf(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Application of change blocks to line lists, a small slice of each Arrow batch at a time."""
+    for batch in batches:
+        for old, deltas in linediff.small_slices(batch):
+            yield pa.array([linediff.apply_deltas(a, d) for a, d in zip(old, deltas)], LINES)
 
 
 def revision_reconstruct(revisions: DataFrame) -> DataFrame:

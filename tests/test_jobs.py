@@ -128,6 +128,22 @@ def test_refined_requests_count_every_delivery(spark, scratch):
     assert [r.reason for r in failed] == ["null_ip"]
 
 
+def test_refined_requests_have_one_file_in_a_small_hour(spark, scratch):
+    # Made-up requests.
+    big = 1 << 40  # small keys would be written as 32-bit numbers
+    for hour in (10, 11, 12):
+        rows = spark.sparkContext.parallelize([(big + i, json.dumps({"hostname": f"cp{i}"})) for i in range(100)], 1)
+        rows.saveAsSequenceFile(f"{scratch}/logs/webrequest_text/hourly/2026/06/02/{hour}")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")  # as on large logs, where no two tasks are small enough to be joined
+    try:
+        table = jobs.refine_requests(spark, f"{scratch}/logs", f"{scratch}/requests", "2026-06-02T10:00", "2026-06-02T12:00")
+    finally:
+        spark.conf.unset(setting)
+    assert table.count() == 300
+    assert len(table.inputFiles()) == 3
+
+
 def test_page_view_job_rerun_leaves_the_same_output(spark, small_tables, scratch):
     raw = read_table(spark, small_tables, "webrequest_raw")
     out = f"{scratch}/pageviews"

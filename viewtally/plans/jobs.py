@@ -141,9 +141,11 @@ def refine_requests(spark: SparkSession, log_root: str, table: str, start, end,
     always replaced with its quarantine; ``quarantined_requests`` reads those. Returns the whole table as
     reports and ``page_view_job`` read it.
     """
+    filed = ["webrequest_source", *DIRECTORY_COLUMNS]
     refined = refine_records(read_hourly_folders(spark, log_root, start, end, sources))
-    refined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "webrequest_source", *DIRECTORY_COLUMNS
+    # Spark deals the rows by hour and splits busy hours. Otherwise every task would write a file into every hour.
+    refined.hint("rebalance", *filed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *filed
     ).parquet(table)
     return refined_requests(spark, table)
 

@@ -88,3 +88,13 @@ def test_batches_are_unpacked_in_small_slices():
     rebuilt = list(rv.apply_deltas_udf.func(iter([(batch[0], deltas)])))
     assert len(rebuilt) > 10
     assert pa.concat_arrays(rebuilt).to_pylist() == new
+
+
+def test_edit_sizes_come_in_small_slices():
+    # Made-up pages of a thousand lines each; the last line of each is new.
+    old = [[f"line {i} of page {page}, padded to some length {'x' * 40}" for i in range(1000)] for page in range(200)]
+    batch = pa.array(old, rv.LINES), pa.array([[*page, "new"] for page in old], rv.LINES)
+    nothing = pa.array([], rv.LINES), pa.array([], rv.LINES)
+    sizes = list(rv.edit_size_udf.func(iter([nothing, batch])))
+    assert len(sizes) > 10
+    assert pa.concat_arrays(sizes).to_pylist() == [{"deleted": 0, "inserted": 1}] * 200

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
@@ -187,10 +186,13 @@ def line_deltas_udf(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa
             yield pa.array([linediff.line_deltas(a, b) for a, b in zip(old, new)], DELTAS)
 
 
-@F.pandas_udf(T.StructType([T.StructField("deleted", T.IntegerType()), T.StructField("inserted", T.IntegerType())]))
-def edit_size_udf(old: pd.Series, new: pd.Series) -> pd.DataFrame:
-    """Arrow-batched count of the lines that a minimal diff deletes and inserts."""
-    return pd.DataFrame([linediff.edit_size(a, b) for a, b in zip(old, new)], columns=["deleted", "inserted"])
+@F.arrow_udf(T.StructType([T.StructField("deleted", T.IntegerType()), T.StructField("inserted", T.IntegerType())]))
+def edit_size_udf(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Lines that a minimal diff deletes and inserts, a small slice of each Arrow batch at a time."""
+    for batch in batches:
+        for old, new in linediff.small_slices(batch):
+            deleted, inserted = zip(*[linediff.edit_size(a, b) for a, b in zip(old, new)])
+            yield pa.StructArray.from_arrays([pa.array(deleted, pa.int32()), pa.array(inserted, pa.int32())], ["deleted", "inserted"])
 
 
 def diff_pairs(paired: DataFrame) -> DataFrame:

@@ -71,7 +71,8 @@ def pack_pieces(pieces: DataFrame, length: int = 2048) -> DataFrame:
     """
     kept = pieces.drop("sequence_id", "offset")
     numbered = stored(
-        kept.select(F.monotonically_increasing_id().alias("number"), F.struct(*kept.columns).alias("row")), "pieces"
+        kept.select(F.monotonically_increasing_id().alias("number"), F.struct(*kept.columns).alias("row")), "pieces",
+        compression="zstd",  # token ids take much less room than by the default
     )
     groups = max(1, round(numbered.count() / GROUP_PIECES))
 

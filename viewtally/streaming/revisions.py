@@ -67,19 +67,11 @@ def _diff_batch(root: str, columns: list[str]):
         # spread over many tasks; arrival breaks ties between repeats.
         paired = rv.with_previous(pages, tie=[F.col("arrival").asc()], carry=["arrival"])
 
-        emitted = _read_or_none(spark, _folder(root, "patches"))
-        if emitted is not None:
-            last = (
-                emitted.filter(F.col("batch") < batch_id)
-                .groupBy("arrival")
-                .agg(F.max_by("prev_arrival", "batch").alias("patched_against"),
-                     F.lit(True).alias("patched"))
-            )
-            paired = paired.join(last, "arrival", "left")
-            stale = F.col("patched").isNull() | ~F.col("prev_arrival").eqNullSafe(
-                F.col("patched_against")
-            )
-            paired = paired.filter(stale).drop("patched", "patched_against")
+        # Rows never leave the history. So an earlier row has another predecessor than before only if
+        # that is a row of this batch, and the patches written so far need not be read.
+        is_new = F.col("arrival.in_batch") == batch_id
+        follows_new = F.col("prev_arrival.in_batch") == batch_id
+        paired = paired.filter(is_new | follows_new)
 
         diffed = rv.diff_pairs(paired)
         out = diffed.withColumn("text", patch_text("deltas")).select(

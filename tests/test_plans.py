@@ -3,6 +3,7 @@ the Parquet scan, and the counts obey their conservation laws."""
 
 from __future__ import annotations
 
+import json
 import re
 
 import pytest
@@ -49,6 +50,31 @@ def test_page_view_tally_reads_and_decodes_once(spark, small_tables):
     assert plan.count("from_json(") == 1
 
 
+def test_page_view_tally_reads_each_time_once(spark, small_tables):
+    # One test of the shape of ``dt`` serves the hour and the reason of a failing record.
+    raw = read_table(spark, small_tables, "webrequest_raw")
+    plan = pv.views_and_failures(hourly_range(raw))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"request#\d+\.dt RLIKE|RLIKE\(request#\d+\.dt", plan)) == 1
+
+
+def test_page_view_tally_of_odd_records(spark):
+    # Made-up records: no time, a login redirect without a time, an impossible day, a cut-off text, and a repeat.
+    def record(**fields):
+        return json.dumps({"ip": "192.0.2.1", "uri_host": "en.wikipedia.org", "uri_path": "/wiki/A", **fields})
+
+    values = [
+        record(), record(uri_path="/wiki/Special:CentralAutoLogin/start"), record(dt="2026-02-30T10:00:00"), '{"dt": "2026', None,
+        record(dt="1970-01-02"), record(dt="1970-01-02T00:59"), record(dt="1970-01-02", uri_host="localhost"),
+    ]
+    log = spark.createDataFrame([(1, v, 2026, 6, 2, 10) for v in values], "key long, value string, year int, month int, day int, hour int")
+    found = [(r.reason, r.value, r.hour, r.project, r.views) for r in pv.views_and_failures(log).collect()]
+    assert sorted(found, key=repr) == sorted([
+        ("bad_dt", values[0], None, None, 1), (None, None, None, None, 1), ("bad_dt", values[2], None, None, 1),
+        ("bad_json", values[3], None, None, 1), ("bad_json", None, None, None, 1),
+        (None, None, 24, "wikipedia", 2), (None, None, 24, "unknown", 1),
+    ], key=repr)
+
+
 def test_reports_decode_once(spark, small_tables):
     for df in (requests.views_by_all(spark, small_tables), requests.countable_requests(spark, small_tables)):
         assert plan_text(df).count("from_json(") == 1

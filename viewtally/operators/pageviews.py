Read the hour of each record once in page_view_stream and page_view_job

Symptom: the tally of page_view_stream, which page_view_job shares, worked out the hour of each record twice, once for the reason of a failure and once as a key.
Evidence: the code that Spark generated for this step had 9,183 bytes in one method; Java does not compile methods over 8,000, so it was interpreted for every row.
Fix: the hour is a column of its own, which both the reason and the key read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 905 -> 634 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 5.12 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4134 -> 2431 s, shuffle 2.56 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 30.40 -> 30.40 GB, longest task 41 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 934 -> 637 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 5.11 GB, longest task 28 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -308,14 +308,16 @@ def views_and_failures(raw: DataFrame) -> DataFrame:
     from viewtally.sources.weblogs import DIRECTORY_COLUMNS, failure_reason, parse_refined, parse_requests
 
     refined = "deliveries" in raw.columns
-    parsed = (parse_refined if refined else parse_requests)(raw).withColumn("reason", failure_reason())
+    # The hour is needed for the reason and as a key. As a column of its own it is read from the text once.
+    parsed = (parse_refined if refined else parse_requests)(raw).withColumn("_hour", hour_bucket("request.dt"))
+    parsed = parsed.withColumn("reason", failure_reason(hour=F.col("_hour")))
     views = F.sum("deliveries") if refined else F.count(F.lit(1))
     r = F.col("request")
     counted = F.col("reason").isNull() & ~r["uri_path"].startswith(AUTO_LOGIN_PREFIX)
     failed = F.col("reason").isNotNull()
     language, project = host_language_project(r["uri_host"])
     keys = [
-        F.when(counted, hour_bucket(r["dt"])).alias("hour"),
+        F.when(counted, F.col("_hour")).alias("hour"),
         F.when(counted, article_path(r["uri_path"])).alias("article"),
         F.when(counted, project).alias("project"),
         F.when(counted, language).alias("language"),

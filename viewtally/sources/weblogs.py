@@ -232,23 +232,26 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     return decoded.select(*raw.columns, F.inline_outer(F.array(tested)))
 
 
-def failure_reason(request: Column | str = "request", bad_json: Column | str = "bad_json") -> Column:
+def failure_reason(
+    request: Column | str = "request", bad_json: Column | str = "bad_json", hour: Column | None = None
+) -> Column:
     """The first reason the original page-view job would fail on a record, or null.
 
     Order: ``bad_json``, ``null_ip``, ``null_x_forwarded_for`` (only with an internal address),
     ``null_uri_path``, then, for paths that are not auto-login redirects, ``null_uri_host`` and
-    ``bad_dt``.
+    ``bad_dt``. ``hour`` is the ``hour_bucket`` of the record's ``dt``, where the caller has it already.
     """
     r = F.col(request) if isinstance(request, str) else request
     bad = F.col(bad_json) if isinstance(bad_json, str) else bad_json
     counted = ~r["uri_path"].startswith(AUTO_LOGIN_PREFIX)
+    hour = hour_bucket(r["dt"]) if hour is None else hour
     return (
         F.when(bad, F.lit("bad_json"))
         .when(r["ip"].isNull(), F.lit("null_ip"))
         .when(r["x_forwarded_for"].isNull() & is_internal_address(r["ip"]), F.lit("null_x_forwarded_for"))
         .when(r["uri_path"].isNull(), F.lit("null_uri_path"))
         .when(counted & r["uri_host"].isNull(), F.lit("null_uri_host"))
-        .when(counted & hour_bucket(r["dt"]).isNull(), F.lit("bad_dt"))
+        .when(counted & hour.isNull(), F.lit("bad_dt"))
     )
 
 

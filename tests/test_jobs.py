@@ -8,9 +8,11 @@ import pytest
 
 from tests.compare import spark_rows
 from viewtally.plans import jobs, requests
+from viewtally.schemas import FILED_LOG_SCHEMA
 from viewtally.sources import counts
 from viewtally.sources.tables import read_table
 from viewtally.sources.tsv import read_lines, write_tsv
+from viewtally.sources.weblogs import read_hourly_folders
 
 COUNT_SCHEMA = "hour bigint, article string, project string, language string, views bigint"
 
@@ -103,6 +105,22 @@ def test_from_hourly_folders_to_datasets(spark, scratch):
     assert sorted(map(tuple, by_project.collect())) == [(ten, "wikipedia", 3), (ten + 1, "wikipedia", 1)]
 
 
+def test_hourly_folders_are_opened_as_one_input(spark, scratch):
+    # Made-up records; the hours of two sources, one with an empty text and one with a repeat, below a folder "hourly".
+    big = 1 << 40  # small keys would be written as 32-bit numbers
+    filed = [("webrequest_text", 9, ["a", "a"]), ("webrequest_text", 23, [""]), ("webrequest_bits", 9, ["b"] * 3000)]
+    for source, hour, values in filed:
+        rows = spark.sparkContext.parallelize([(big, value) for value in values], 1)
+        rows.saveAsSequenceFile(f"{scratch}/hourly/{source}/hourly/2026/06/02/{hour:02}")
+    log = read_hourly_folders(spark, f"{scratch}/hourly/", "2026-06-02T00:00", "2026-06-03T00:00")
+    assert sorted(map(tuple, log.collect())) == sorted(
+        (big, value, source, 2026, 6, 2, hour) for source, hour, values in filed for value in values
+    )
+    assert log.schema == FILED_LOG_SCHEMA
+    assert log._jdf.queryExecution().toRdd().toDebugString().count("HadoopRDD") == 1
+    assert read_hourly_folders(spark, scratch, "2026-06-02T00:00", "2026-06-02T01:00").collect() == []
+
+
 def test_refined_requests_count_every_delivery(spark, scratch):
     # Made-up requests; one was delivered twice, one is cut off, and one has no address.
     def request(minute, **more):
